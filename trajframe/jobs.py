@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trajframe.operators import moments, selection
+from trajframe.operators import moments, pairs, selection
 from trajframe.operators.selection import Selection
 from trajframe.sources.tables import read_atoms
 
@@ -139,3 +139,55 @@ def region_com_series(atoms: DataFrame, sel: Selection) -> DataFrame:
     from trajframe.functions import finite_or_null
     return counts.select("run_id", "frame_no", "n_atoms",
                          *[finite_or_null(F.try_divide(F.col(f"m{a}"), F.col("_m"))).alias(f"com_{a}") for a in "xyz"])
+
+
+# ---------------------------------------------------------------- pairs
+
+SDH_BINS = 5
+EQUAL_BINS = 6
+BIN_WIDTH = 1.0
+TYPE_A = 8
+TYPE_B = 1
+
+
+def pair_distances_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ordered pair of every frame of the largest run."""
+    atoms = read_atoms(spark, base_dir)
+    run = largest_run(atoms)
+    return pairs.pair_distances(atoms.where(F.col("run_id") == run))
+
+
+def max_pair_distance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs.max_pair_distance(read_atoms(spark, base_dir))
+
+
+def sdh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs.sdh(read_atoms(spark, base_dir), SDH_BINS)
+
+
+def sdh_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs.sdh_text(read_atoms(spark, base_dir), SDH_BINS)
+
+
+def sdh_equal_width_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs.sdh_equal_width(read_atoms(spark, base_dir), EQUAL_BINS)
+
+
+def sdh_fixed_width_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs.sdh_fixed_width(read_atoms(spark, base_dir), BIN_WIDTH)
+
+
+def type_pair_sdh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs.type_pair_sdh(read_atoms(spark, base_dir), TYPE_A, TYPE_B, BIN_WIDTH)
+
+
+def sdh_run_total_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs.sdh_run_total(read_atoms(spark, base_dir), BIN_WIDTH)
+
+
+def approx_pair_distance_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs.approx_pair_distance_quantiles(read_atoms(spark, base_dir))
+
+
+def approx_sdh_fixed_width_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs.approx_sdh_fixed_width(read_atoms(spark, base_dir), BIN_WIDTH)
