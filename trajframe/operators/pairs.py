@@ -38,6 +38,10 @@ from trajframe.sources.tables import FRAME_KEY
 
 BLOCK_SIZE = 1024
 
+# Tiles hold at most BLOCK_SIZE points per side, so a hashed build side per tile is
+# bounded; a shuffled hash join skips sorting the replicated points.
+PAIR_JOIN_HINT = "shuffle_hash"
+
 HIST_SCHEMA = "array<struct<bin:int,bin_lo:double,bin_hi:double,pair_count:bigint>>"
 
 
@@ -77,28 +81,40 @@ def self_pairs(points: DataFrame, keys: Sequence[str] = FRAME_KEY, extra: Sequen
     Columns: keys, carry columns (taken from point a), ``d`` (finite only),
     ``w_ordered`` (ordered pairs of rows, self-pairs included) and ``w_unordered``
     (unordered pairs of two different rows).
+
+    On diagonal tiles a pair is kept once: points are ordered by a 64-bit hash,
+    ties broken by the point values, so the common case is one long comparison.
+    Columns stay flat (no structs) to keep the per-pair work inside generated code.
     """
     ident = [*extra, "x", "y", "z"]
-    b = _blocked(points, keys, block_size, ident)
+    b = _blocked(points, keys, block_size, ident).withColumn("_h", F.xxhash64(*[F.col(c) for c in ident]))
     left = b.select(
         *keys,
         F.col("_blk").alias("_i"),
         F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_j"),
-        F.struct(*[F.col(c) for c in ident]).alias("_pa"),
+        *[F.col(c).alias(f"{c}_a") for c in ident],
         F.col("w").alias("_wa"),
+        F.col("_h").alias("_ha"),
         *carry,
     )
     right = b.select(
         *keys,
         F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_i"),
         F.col("_blk").alias("_j"),
-        F.struct(*[F.col(c) for c in ident]).alias("_pb"),
+        *[F.col(c).alias(f"{c}_b") for c in ident],
         F.col("w").alias("_wb"),
+        F.col("_h").alias("_hb"),
     )
-    joined = left.join(right, [*keys, "_i", "_j"]).where((F.col("_i") < F.col("_j")) | (F.col("_pa") <= F.col("_pb")))
-    pa, pb = F.col("_pa"), F.col("_pb")
-    d = distance(pa["x"], pa["y"], pa["z"], pb["x"], pb["y"], pb["z"])
-    same = pa == pb
+    ha, hb = F.col("_ha"), F.col("_hb")
+    values_a = F.struct(*[F.col(f"{c}_a") for c in ident])
+    values_b = F.struct(*[F.col(f"{c}_b") for c in ident])
+    same_values = F.lit(True)
+    for c in ident:
+        same_values = same_values & (F.col(f"{c}_a") == F.col(f"{c}_b"))
+    once = (F.col("_i") < F.col("_j")) | (ha < hb) | ((ha == hb) & (values_a <= values_b))
+    joined = left.join(right.hint(PAIR_JOIN_HINT), [*keys, "_i", "_j"]).where(once)
+    d = distance(F.col("x_a"), F.col("y_a"), F.col("z_a"), F.col("x_b"), F.col("y_b"), F.col("z_b"))
+    same = (ha == hb) & same_values
     wa, wb = F.col("_wa"), F.col("_wb")
     return joined.select(
         *keys,
@@ -127,7 +143,7 @@ def cross_pairs(left_points: DataFrame, right_points: DataFrame, keys: Sequence[
     right = rb.join(r_nb, list(keys)).select(
         *keys, F.explode(F.sequence(F.lit(0), F.col("_nb_other") - 1)).alias("_i"), F.col("_blk").alias("_j"),
         F.col("x").alias("_xb"), F.col("y").alias("_yb"), F.col("z").alias("_zb"), F.col("w").alias("_wb"))
-    joined = left.join(right, [*keys, "_i", "_j"])
+    joined = left.join(right.hint(PAIR_JOIN_HINT), [*keys, "_i", "_j"])
     d = distance(F.col("_xa"), F.col("_ya"), F.col("_za"), F.col("_xb"), F.col("_yb"), F.col("_zb"))
     return joined.select(*keys, d.alias("d"), (F.col("_wa") * F.col("_wb")).alias("w")).where(is_finite("d"))
 
