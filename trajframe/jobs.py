@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trajframe.operators import moments, pairs, selection
+from trajframe.functions import finite_or_null
+from trajframe.operators import moments, pairs, quality, selection, series
 from trajframe.operators.selection import Selection
-from trajframe.sources.tables import read_atoms
+from trajframe.session import new_work_dir
+from trajframe.sources import export, staging, text
+from trajframe.sources.tables import read_atoms, read_table
 
 # Default parameters of the jobs.
 FRAME_FIRST = 0
@@ -136,7 +139,6 @@ def region_com_series(atoms: DataFrame, sel: Selection) -> DataFrame:
     counts = picked.groupBy("run_id", "frame_no").agg(F.count(F.lit(1)).alias("n_atoms"),
                                                        F.sum("mass").alias("_m"),
                                                        *[F.sum(F.col("mass") * F.col(a)).alias(f"m{a}") for a in "xyz"])
-    from trajframe.functions import finite_or_null
     return counts.select("run_id", "frame_no", "n_atoms",
                          *[finite_or_null(F.try_divide(F.col(f"m{a}"), F.col("_m"))).alias(f"com_{a}") for a in "xyz"])
 
@@ -191,3 +193,107 @@ def approx_pair_distance_quantiles_job(spark: SparkSession, base_dir: str) -> Da
 
 def approx_sdh_fixed_width_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.approx_sdh_fixed_width(read_atoms(spark, base_dir), BIN_WIDTH)
+
+
+# ---------------------------------------------------------------- raw text, staging, export
+
+def _lines_and_chunks(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, base_dir, "trajectory_lines"), read_table(spark, base_dir, "trajectory_chunks")
+
+
+def ingest_trajectory_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the raw files, write the staged atoms (clustered by run and frame) and a quarantine.
+
+    Returns the staged rows read back.
+    """
+    lines, chunks = _lines_and_chunks(spark, base_dir)
+    out = new_work_dir(spark, "ingest")
+    text.rejected_atom_lines(lines, chunks).write.parquet(f"{out}/quarantine")
+    staging.write_clustered(text.ingest_trajectory_text(lines, chunks), f"{out}/staged")
+    return spark.read.parquet(f"{out}/staged")
+
+
+def validate_trajectory_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines, chunks = _lines_and_chunks(spark, base_dir)
+    return text.rejected_atom_lines(lines, chunks)
+
+
+def read_selection_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default frame range, skips and corners region read straight from the raw files."""
+    lines, chunks = _lines_and_chunks(spark, base_dir)
+    return text.read_selection(lines, chunks, standard_selection(region="corners"))
+
+
+def ingest_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines, chunks = _lines_and_chunks(spark, base_dir)
+    return text.ingest_report(lines, chunks)
+
+
+def rewritten_frames_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines, chunks = _lines_and_chunks(spark, base_dir)
+    return text.rewritten_frames_check(lines, chunks)
+
+
+def chunk_order_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text.chunk_order_check(read_table(spark, base_dir, "trajectory_chunks"))
+
+
+def stage_trajectory_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write frame_atoms as a staged table clustered by run and frame; return it read back."""
+    return staging.stage_trajectory(read_atoms(spark, base_dir), new_work_dir(spark, "staged"))
+
+
+def dedupe_atoms_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the deduplicated atom table and return it read back."""
+    return staging.write_deduplicated(read_atoms(spark, base_dir), new_work_dir(spark, "deduplicated"))
+
+
+def merge_text_into_staged_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seed a staged table with frame_atoms, merge the parsed text into it twice, return it.
+
+    The second merge appends nothing; malformed lines go to a quarantine beside it.
+    """
+    lines, chunks = _lines_and_chunks(spark, base_dir)
+    table = new_work_dir(spark, "merged")
+    text.rejected_atom_lines(lines, chunks).write.parquet(f"{table}-quarantine")
+    parsed = text.ingest_trajectory_text(lines, chunks)
+    atoms = read_atoms(spark, base_dir)
+    for _ in range(2):
+        staging.merge_text_into_staged(atoms, parsed, table)
+    return staging.read_merged(spark, table)
+
+
+def export_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the centre-of-mass series of the largest run as a text folder."""
+    atoms = read_atoms(spark, base_dir)
+    return export.export_text(atoms, largest_run(atoms), new_work_dir(spark, "com-text"))
+
+
+# ---------------------------------------------------------------- checks and series
+
+def frame_gap_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.frame_gap_check(read_atoms(spark, base_dir))
+
+
+def frame_atom_count_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.frame_atom_count_check(read_atoms(spark, base_dir))
+
+
+def repeated_frame_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.repeated_frame_check(read_atoms(spark, base_dir))
+
+
+def nonfinite_coordinate_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.nonfinite_coordinate_check(read_atoms(spark, base_dir))
+
+
+def run_overview_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.run_overview(read_table(spark, base_dir, "sim_runs"), read_atoms(spark, base_dir))
+
+
+def frame_time_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.frame_time_series(read_atoms(spark, base_dir), read_table(spark, base_dir, "sim_runs"))
+
+
+def com_displacement_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.com_displacement_series(read_atoms(spark, base_dir))

@@ -507,3 +507,13 @@ SELECT a.run_id, a.frame_no, a.atom_id AS atom_id_a, b.atom_id AS atom_id_b,
        sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z)) AS d
 FROM frame_atoms a JOIN frame_atoms b ON a.run_id = b.run_id AND a.frame_no = b.frame_no
 WHERE a.run_id = {int(run_id)}"""
+
+
+def approx_fixed_width_sdh_sql(width: float) -> str:
+    """The exact fixed-width histogram, named as the estimate's columns (error 0 is within the bound)."""
+    return (
+        "WITH" + _DISTINCT_ROW_PAIRS_SQL.format(source="frame_atoms") + f"""
+SELECT run_id, frame_no, floor(d / {width!r})::BIGINT AS bin, floor(d / {width!r})::BIGINT * {width!r} AS bin_lo,
+       count(*) AS est_count
+FROM row_pairs WHERE isfinite(d) GROUP BY ALL"""
+    )
