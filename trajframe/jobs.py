@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from trajframe.functions import finite_or_null
 from trajframe.operators import moments, pairs, quality, selection, series
 from trajframe.operators.selection import Selection
+from trajframe.plans import requests, store
+from trajframe.plans.requests import Request
 from trajframe.session import new_work_dir
 from trajframe.sources import export, staging, text
 from trajframe.sources.tables import read_atoms, read_table
@@ -297,3 +299,56 @@ def frame_time_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def com_displacement_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.com_displacement_series(read_atoms(spark, base_dir))
+
+
+# ---------------------------------------------------------------- result store and request log
+
+def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "query_requests")
+
+
+def default_request(run_id: int, first: int = FRAME_FIRST, last: int = FRAME_LAST, skip=FRAME_SKIP) -> Request:
+    """The default analysis request: centre of mass of the default corners region."""
+    return Request(run_id=run_id, query="com", first=first, last=last, skip=skip, lower=LOWER, upper=UPPER,
+                   region="corners")
+
+
+def run_query_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer the default request on the largest run twice over a new store.
+
+    The first call covers half the frame range; the second call covers the whole
+    range, reusing the stored half and computing the rest.
+    """
+    atoms = read_atoms(spark, base_dir)
+    run = largest_run(atoms)
+    root = new_work_dir(spark, "result-store")
+    store.run_query(atoms, default_request(run, FRAME_FIRST, FRAME_LAST // 2), root)
+    return store.run_query(atoms, default_request(run), root)
+
+
+def missing_frames_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the default request over frames 0-2500 of the largest run, then list what 0-5000 still needs."""
+    atoms = read_atoms(spark, base_dir)
+    run = largest_run(atoms)
+    root = new_work_dir(spark, "result-store")
+    store.run_query(atoms, default_request(run, FRAME_FIRST, FRAME_LAST // 2, (5, 10)), root)
+    return store.missing_frames(atoms, default_request(run, FRAME_FIRST, FRAME_LAST, (30, 30, 999999)), root)
+
+
+def request_validation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.request_validation(_requests(spark, base_dir), read_atoms(spark, base_dir))
+
+
+def request_selection_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.request_selection_counts(_requests(spark, base_dir), read_atoms(spark, base_dir))
+
+
+def run_request_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Serve the whole request log through a new shared store; rejections go beside it."""
+    root = new_work_dir(spark, "request-service")
+    return store.serve_requests(_requests(spark, base_dir), read_atoms(spark, base_dir), f"{root}/store",
+                                f"{root}/rejected")
+
+
+def request_reuse_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store.request_reuse_report(_requests(spark, base_dir), read_atoms(spark, base_dir))
