@@ -178,7 +178,7 @@ def _check_bins(n_bins: int) -> int:
     return int(n_bins)
 
 
-def sdh(atoms: DataFrame, n_bins: int, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE) -> DataFrame:
+def sdh(atoms: DataFrame, n_bins: int | str, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The project's spatial distance histogram of all ordered pairs, self-pairs included.
 
     Bin width is d_max / 3 whatever ``n_bins`` is; edges come from repeated addition;
@@ -187,32 +187,43 @@ def sdh(atoms: DataFrame, n_bins: int, keys: Sequence[str] = FRAME_KEY, block_si
     (least bin number, largest upper edge, summed count), so d_max = 0 gives one bin
     (0, 0, 0) holding ``n_bins`` times the pairs.  Empty bins are kept.
 
+    ``n_bins`` is a number, or the name of a column of ``atoms`` holding each
+    group's bin count (constant within a group), so groups with different bin
+    counts share one computation.
+
     Two pair passes: one for d_max, one for the counts.  When d_max > 0 only bins
     0-3 can be non-empty, so each pair is tested against those four bins inside
     one partial aggregate, and the remaining bins are filled with zeros.
     """
-    n_bins = _check_bins(n_bins)
     keys = list(keys)
-    points = weighted_points(atoms, keys)
-    dmax = self_pairs(points, keys, block_size=block_size).groupBy(*keys).agg(F.max("d").alias("d_max"))
+    if isinstance(n_bins, str):
+        bins_col = n_bins
+        src = atoms.where(F.col(bins_col) >= 1)
+    else:
+        bins_col = "_n_bins"
+        src = atoms.withColumn(bins_col, F.lit(_check_bins(n_bins)))
+    # the bin count is constant within a group, so it can ride along as a grouping key
+    groups = keys + [bins_col]
+    points = weighted_points(src, groups)
+    dmax = self_pairs(points, groups, block_size=block_size).groupBy(*groups).agg(F.max("d").alias("d_max"))
     w = F.col("d_max") / F.lit(3.0)
     e = _edges(w, 4)
-    framed = dmax.select(*keys, "d_max", *[e[j].alias(f"_e{j}") for j in range(5)])
-    pts = points.join(framed, keys)
-    pairs = self_pairs(pts, keys, carry=[f"_e{j}" for j in range(5)], block_size=block_size)
+    framed = dmax.select(*groups, "d_max", *[e[j].alias(f"_e{j}") for j in range(5)])
+    pts = points.join(framed, groups)
+    pairs = self_pairs(pts, groups, carry=[f"_e{j}" for j in range(5)], block_size=block_size)
     d = F.col("d")
-    counts = pairs.groupBy(*keys).agg(
+    counts = pairs.groupBy(*groups).agg(
         *[F.sum(F.when((F.col(f"_e{j}") <= d) & (d <= F.col(f"_e{j + 1}")), F.col("w_ordered")).otherwise(F.lit(0)))
           .alias(f"_c{j}") for j in range(4)]
     )
-    bins = dmax.select(*keys, (F.col("d_max") / F.lit(3.0)).alias("_w"),
-                       F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin"))
+    bins = dmax.select(*groups, (F.col("d_max") / F.lit(3.0)).alias("_w"),
+                       F.explode(F.sequence(F.lit(0), F.col(bins_col) - 1)).alias("bin"))
     # edges by running sums: a running sum adds w to the previous edge, row by row
-    upto_here = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    upto_here = Window.partitionBy(*groups).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*groups).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = bins.withColumn("bin_hi", F.sum("_w").over(upto_here)).withColumn(
         "bin_lo", F.coalesce(F.sum("_w").over(before), F.lit(0.0)))
-    joined = bins.join(counts, keys)
+    joined = bins.join(counts, groups)
     count = (
         F.when(F.col("bin") == 0, F.col("_c0"))
         .when(F.col("bin") == 1, F.col("_c1"))
