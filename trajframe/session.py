@@ -59,3 +59,15 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder below the work root for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh folder below the work root and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint()`` but stores columnar files,
+    which are smaller and faster to write and scan than checkpointed rows; the
+    folder lies in the shared checkpoint location, so it survives executor loss.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
