@@ -69,8 +69,20 @@ def corners_keep_cols(lower: tuple[Column, Column, Column] | None, upper: tuple[
 
 
 def box_keep(lower: Bound | None, upper: Bound | None) -> Column:
-    """Predicate of the ``box`` rule for literal bounds."""
-    return box_keep_cols(_bound_cols(lower), _bound_cols(upper))
+    """Predicate of the ``box`` rule for literal bounds.
+
+    Plain comparisons on the bounded sides come first: they reach the Parquet scan
+    as pushed filters, so row groups outside the box are skipped.  They keep a
+    superset of the box (Spark orders NaN above every number), and the NaN-guarded
+    test after them decides.
+    """
+    plain = F.lit(True)
+    for i, axis in enumerate(("x", "y", "z")):
+        if lower is not None and lower[i] is not None:
+            plain = plain & (F.col(axis) >= F.lit(float(lower[i])))
+        if upper is not None and upper[i] is not None:
+            plain = plain & (F.col(axis) <= F.lit(float(upper[i])))
+    return plain & box_keep_cols(_bound_cols(lower), _bound_cols(upper))
 
 
 def box_keep_cols(lower: tuple[Column, Column, Column] | None, upper: tuple[Column, Column, Column] | None) -> Column:
