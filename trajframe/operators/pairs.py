@@ -150,9 +150,53 @@ def cross_pairs(left_points: DataFrame, right_points: DataFrame, keys: Sequence[
 
 # ---------------------------------------------------------------- largest distance
 
+# Directions whose extreme points bound the largest distance from below: the axes,
+# the face diagonals and the body diagonals of a cube.
+EXTREME_DIRECTIONS = (
+    (1, 0, 0), (0, 1, 0), (0, 0, 1),
+    (1, 1, 0), (1, -1, 0), (1, 0, 1), (1, 0, -1), (0, 1, 1), (0, 1, -1),
+    (1, 1, 1), (1, 1, -1), (1, -1, 1), (-1, 1, 1),
+)
+
+
+def far_pair_candidates(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The points that can be an end of a frame's farthest pair; the others are dropped.
+
+    L is the largest extent of the frame along a few fixed directions u, divided by
+    |u|; the extent along a direction never exceeds the largest distance, so
+    L <= d_max.  A point whose distance to the farthest corner of the frame's bounding
+    box is below L cannot be an end of a pair at d_max, so it is dropped.  The
+    bound is lowered by a margin far above the rounding of the projections, so
+    floating point never drops a needed point.  Everything is plain min and max
+    aggregates plus one join per frame; the pair pass then runs on the survivors.
+    """
+    keys = list(keys)
+    aggs = [f(a).alias(f"_{f.__name__}_{a}") for a in ("x", "y", "z") for f in (F.min, F.max)]
+    aggs.append(F.max(F.abs("x") + F.abs("y") + F.abs("z")).alias("_size"))
+    extents = []
+    for i, (ux, uy, uz) in enumerate(EXTREME_DIRECTIONS):
+        proj = F.col("x") * ux + F.col("y") * uy + F.col("z") * uz
+        aggs += [F.max(proj).alias(f"_hi{i}"), F.min(proj).alias(f"_lo{i}")]
+        extents.append((F.col(f"_hi{i}") - F.col(f"_lo{i}")) / F.lit(float((ux * ux + uy * uy + uz * uz) ** 0.5)))
+    ext = points.groupBy(*keys).agg(*aggs)
+    lower = F.greatest(*extents)
+    margin = F.lit(1e-9) * (F.col("_size") + lower)
+    ext = ext.select(*keys, *[f"_{f}_{a}" for a in ("x", "y", "z") for f in ("min", "max")],
+                     (lower - margin).alias("_L"))
+    joined = points.join(ext, keys)
+    reach = {a: F.greatest(F.col(a) - F.col(f"_min_{a}"), F.col(f"_max_{a}") - F.col(a)) for a in ("x", "y", "z")}
+    far = F.sqrt(reach["x"] * reach["x"] + reach["y"] * reach["y"] + reach["z"] * reach["z"])
+    return joined.where(far >= F.col("_L")).select(*points.columns)
+
+
+def frame_d_max(points: DataFrame, keys: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Largest finite pair distance of each group of weighted points (0 for a single point)."""
+    candidates = far_pair_candidates(points, keys)
+    return self_pairs(candidates, keys, block_size=block_size).groupBy(*keys).agg(F.max("d").alias("d_max"))
+
+
 def _d_max(atoms: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
-    pairs = self_pairs(weighted_points(atoms, keys), keys, block_size=block_size)
-    return pairs.groupBy(*keys).agg(F.max("d").alias("d_max"))
+    return frame_d_max(weighted_points(atoms, keys), keys, block_size)
 
 
 def max_pair_distance(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -205,7 +249,7 @@ def sdh(atoms: DataFrame, n_bins: int | str, keys: Sequence[str] = FRAME_KEY, bl
     # the bin count is constant within a group, so it can ride along as a grouping key
     groups = keys + [bins_col]
     points = weighted_points(src, groups)
-    dmax = self_pairs(points, groups, block_size=block_size).groupBy(*groups).agg(F.max("d").alias("d_max"))
+    dmax = frame_d_max(points, groups, block_size)
     w = F.col("d_max") / F.lit(3.0)
     e = _edges(w, 4)
     framed = dmax.select(*groups, "d_max", *[e[j].alias(f"_e{j}") for j in range(5)])
@@ -260,7 +304,7 @@ def sdh_equal_width(atoms: DataFrame, n: int, keys: Sequence[str] = FRAME_KEY, b
     n = _check_bins(n)
     keys = list(keys)
     points = weighted_points(atoms, keys)
-    dmax = self_pairs(points, keys, block_size=block_size).groupBy(*keys).agg(F.max("d").alias("d_max"))
+    dmax = frame_d_max(points, keys, block_size)
     pts = points.join(dmax, keys)
     pairs = self_pairs(pts, keys, carry=["d_max"], block_size=block_size)
     bin_of = F.when(
