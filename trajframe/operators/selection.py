@@ -45,7 +45,8 @@ def _clean_set(values: Iterable | None) -> tuple | None:
 def _bound_cols(bound: Bound | None) -> tuple[Column, Column, Column] | None:
     if bound is None:
         return None
-    return tuple(F.lit(v).cast("double") for v in bound)  # type: ignore[return-value]
+    x, y, z = (F.lit(v).cast("double") for v in bound)
+    return x, y, z
 
 
 def corners_keep(lower: Bound | None, upper: Bound | None) -> Column:
@@ -169,17 +170,6 @@ class Selection:
             keep = keep & (F.col("atom_id").isin(list(self.atom_ids)) if self.atom_ids else F.lit(False))
         return keep
 
-    def key(self) -> dict:
-        """The selection as plain values, for result-store keys."""
-        return {
-            "run_id": self.run_id,
-            "region": self.region if self.has_bounds else None,
-            "lower": list(self.lower) if self.lower is not None else None,
-            "upper": list(self.upper) if self.upper is not None else None,
-            "atom_types": list(self.atom_types) if self.atom_types is not None else None,
-            "atom_ids": list(self.atom_ids) if self.atom_ids is not None else None,
-        }
-
 
 def select_atoms(atoms: DataFrame, selection: Selection) -> DataFrame:
     """Rows passing every condition of ``selection``, unchanged, repeats included.
