@@ -145,3 +145,39 @@ def test_oracle_medium(spark, medium_dir, job, sql):
 def test_plan_has_no_python_or_cartesian(spark, small_dir):
     plan = jobs.sdh_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _brute_d_max(pts):
+    best = 0.0
+    for i, a in enumerate(pts):
+        for b in pts[i:]:
+            d = math.sqrt((a[0] - b[0]) * (a[0] - b[0]) + (a[1] - b[1]) * (a[1] - b[1]) + (a[2] - b[2]) * (a[2] - b[2]))
+            if math.isfinite(d) and d > best:
+                best = d
+    return best
+
+
+def _on_sphere(rng):
+    v = (rng.gauss(0, 1), rng.gauss(0, 1), rng.gauss(0, 1))
+    n = math.sqrt(sum(c * c for c in v))
+    return tuple(c / n for c in v)
+
+
+def test_far_pair_pruning_is_exact(spark):
+    import random
+
+    rng = random.Random(7)
+    frames = {
+        1: [(rng.choice((0.0, 1.0)), rng.choice((0.0, 1.0)), rng.choice((0.0, 1.0))) for _ in range(40)],
+        2: [_on_sphere(rng) for _ in range(300)],
+        3: [(float(i), float(j), float(k)) for i in range(5) for j in range(5) for k in range(5)],
+        4: [(1e7 + rng.random(), -1e7 + rng.random(), 3e6 + rng.random()) for _ in range(200)],
+        5: [(2.5, 2.5, 2.5)] * 3,
+        6: [(0.1, 0.2, 0.3)],
+        7: [(rng.uniform(-5, 5), rng.uniform(-5, 5), rng.uniform(-5, 5)) for _ in range(400)],
+    }
+    rows = [(9, f, i, 1, *p, 0.0, 1.0) for f, pts in frames.items() for i, p in enumerate(pts)]
+    atoms = golden_atoms(spark, rows)
+    got = {r["frame_no"]: r["d_max"] for r in pairs.max_pair_distance(atoms, block_size=16).collect()}
+    for f, pts in frames.items():
+        assert got[f] == _brute_d_max(pts), f
