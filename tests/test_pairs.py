@@ -181,3 +181,15 @@ def test_far_pair_pruning_is_exact(spark):
     got = {r["frame_no"]: r["d_max"] for r in pairs.max_pair_distance(atoms, block_size=16).collect()}
     for f, pts in frames.items():
         assert got[f] == _brute_d_max(pts), f
+
+
+def test_sdh_text_matches_bins_medium(spark, medium_dir):
+    from tests.test_functions import java_layout
+
+    atoms = spark.read.parquet(f"{medium_dir}/frame_atoms.parquet")
+    bins: dict = {}
+    for r in pairs.sdh(atoms, 4).collect():
+        bins.setdefault((r["run_id"], r["frame_no"]), []).append((r["bin_lo"], r["pair_count"]))
+    want = {k: "".join(f"({java_layout(lo)}:{n})" for lo, n in sorted(v)) for k, v in bins.items()}
+    got = {(r["run_id"], r["frame_no"]): r["hist"] for r in pairs.sdh_text(atoms, 4).collect()}
+    assert got == want and len(want) > 0
