@@ -49,9 +49,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        # core settings cannot change at run time; the context's checkpoint folder can
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/trajframe-work"
-        spark.conf.set(CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
