@@ -152,7 +152,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = connected_components(ties).select(F.col("node").alias("class_id"), F.col("component").alias("family"))
 
     blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("n_blocks"))
-    texts = docs.join(members.join(blocks, "family"), docs["doc_id"] == members["class_id"]).select(
+    # a merge join at every size, so that cost grows evenly with the input
+    texts = docs.join(members.join(blocks, "family").hint("merge"), docs["doc_id"] == members["class_id"]).select(
         "class_id", "family", "n_blocks", F.expr("CAST(pmod(xxhash64(class_id), n_blocks) AS INT)").alias("block"), "text")
     sets = texts.mapInArrow(_sets, "class_id long, family long, n_blocks int, block int, shingles binary")
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
