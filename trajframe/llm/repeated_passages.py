@@ -9,11 +9,15 @@ the lowest hash among its 25-word windows, so two equal windows name the same on
 about one 25-word window in thirteen is enough for the first level.  Those found in
 one document alone end there; around the others the 50-word windows are compared.
 Both hashes form the key of a window, 128 bits together.
+
+Copies of a text are set aside: the first one stands for all of them in the comparison,
+and the later ones, if they hold a window at all, lose every word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +56,9 @@ def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, text, low = _windows(words)
             new = np.ones(len(start), dtype=bool)
             new[1:] = (low[1:] != low[:-1]) | (text[1:] != text[:-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[new] + words.row)), pa.array(low[new].view(np.int64))], names=["doc_id", "half"])
+            text, low = text[new], low[new]
+            whole, other = words.text_hashes()[text], replace(words, hashes=mix(words.hashes)).text_hashes()[text]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text + words.row)), *[pa.array(x.view(np.int64)) for x in (whole, other, low)]], names=["doc_id", "text_a", "text_b", "half"])
 
 
 def _lists(column: pa.Array, row: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +91,10 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             steps = np.zeros(n + 1, dtype=np.int64)
             np.add.at(steps, words.first[owner] + positions, 1)
             np.add.at(steps, words.first[owner] + positions + WINDOW_WORDS, -1)
-            kept = np.flatnonzero(np.cumsum(steps[:n]) == 0)
-            text = words.text_of()[kept]
+            copy = batch.column(3).slice(words.row, rows).to_numpy(zero_copy_only=False)
+            text = words.text_of()
+            kept = np.flatnonzero((np.cumsum(steps[:n]) == 0) & ~copy[text])
+            text = text[kept]
             follows = np.zeros(len(kept), dtype=bool)
             follows[:-1] = text[1:] == text[:-1]
             starts, ends = words.starts[kept], words.ends[kept]
@@ -114,11 +122,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     without an id are left out; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    halves = materialize(docs.mapInArrow(_halves, "doc_id long, half long"), "halves")
-    repeated = halves.groupBy("half").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("half")
-    candidates = halves.join(repeated, "half").groupBy("doc_id").agg(F.collect_set("half").alias("halves"))
+    halves = materialize(docs.mapInArrow(_halves, "doc_id long, text_a long, text_b long, half long"), "halves")
+    same = ["text_a", "text_b"]
+    repeated = halves.groupBy("half").agg(F.min("text_a").alias("low"), F.max("text_a").alias("high")).where("low < high").select("half")
+    candidates = halves.join(repeated, "half").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.collect_set("half").alias("halves")).select("doc_id", "halves")
 
     windows = materialize(docs.join(candidates, "doc_id").mapInArrow(_extend, "doc_id long, half long, full long, position int"), "windows")
     firsts = windows.groupBy("half", "full").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     hits = windows.join(firsts, ["half", "full"]).where("first < doc_id").groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
-    return docs.join(hits, "doc_id", "left").mapInArrow(_remove, "doc_id long, n_words long, n_removed long, kept_text string")
+
+    owners = halves.select("doc_id", *same).distinct()
+    copies = owners.join(owners.groupBy(*same).agg(F.min("doc_id").alias("first")), same).where("first < doc_id").select("doc_id", F.lit(True).alias("copy"))
+    found = hits.join(copies, "doc_id", "full").select("doc_id", "positions", F.coalesce("copy", F.lit(False)).alias("copy"))
+    judged = docs.join(found, "doc_id", "left").select("doc_id", "text", "positions", F.coalesce("copy", F.lit(False)).alias("copy"))
+    return judged.mapInArrow(_remove, "doc_id long, n_words long, n_removed long, kept_text string")
