@@ -20,6 +20,7 @@ class _Conf:
 class _Context:
     def __init__(self):
         self.dir = None
+        self.master = "local[2]"
 
     def getCheckpointDir(self):
         return self.dir

@@ -25,7 +25,7 @@ def run(job: str, base_dir: str, out_dir: str, master: str | None = None) -> int
     """Run ``job`` over the tables of ``base_dir`` and write its rows to ``out_dir``; returns the row count."""
     from pyspark.sql import SparkSession
 
-    from trajframe.session import build_session
+    from trajframe.session import build_session, release
 
     fn = getattr(jobs, f"{job}_job", None)
     if fn is None:
@@ -33,6 +33,7 @@ def run(job: str, base_dir: str, out_dir: str, master: str | None = None) -> int
     spark = build_session(master=master) if master else SparkSession.builder.getOrCreate()
     result = fn(spark, base_dir)
     result.write.mode("errorifexists").parquet(out_dir)
+    release(spark)
     return spark.read.parquet(out_dir).count()
 
 

@@ -155,10 +155,24 @@ TYPE_B = 1
 
 
 def pair_distances_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every ordered pair of every frame of the largest run."""
+    """Every ordered pair of the frames 0 to 5000 of the largest run."""
     atoms = read_atoms(spark, base_dir)
-    run = largest_run(atoms)
-    return pairs.pair_distances(atoms.where(F.col("run_id") == run))
+    return pairs.pair_distances(atoms, run_id=largest_run(atoms), first=FRAME_FIRST, last=FRAME_LAST)
+
+
+def rdf_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Radial distribution function between the default atom types in every frame."""
+    return pairs.rdf(read_atoms(spark, base_dir), TYPE_A, TYPE_B, BIN_WIDTH)
+
+
+def com_drift_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drift velocity of every run's centre of mass."""
+    return series.com_drift_rate(read_atoms(spark, base_dir), read_table(spark, base_dir, "sim_runs"))
+
+
+def export_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export all per-frame series of all runs as text folders."""
+    return export.export_series(read_atoms(spark, base_dir), new_work_dir(spark, "series-text"))
 
 
 def max_pair_distance_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,12 +28,15 @@ filtered after the join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trajframe.functions import distance, is_finite, java_double_text
+from trajframe.functions import distance, finite_or_null, is_finite, java_double_text
+from trajframe.operators.frames import join_frame_values
+from trajframe.operators.selection import select_frames
 from trajframe.sources.tables import FRAME_KEY
 
 BLOCK_SIZE = 1024
@@ -59,15 +62,14 @@ def weighted_points(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, extra: Se
 def _blocked(points: DataFrame, keys: Sequence[str], block_size: int, ident: Sequence[str]) -> DataFrame:
     """Attach the frame's block count ``_nb`` and the point's block ``_blk``.
 
-    The per-frame sizes are a small aggregate joined back on the frame key;
-    adaptive execution broadcasts it once measured small, and splits a skewed
-    frame otherwise.
+    The per-frame sizes are a small aggregate joined back on the frame key; the
+    points of a large frame spread over several join keys.
     """
     sizes = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(block_size)))).cast("int")
     hashed = F.xxhash64(*[F.col(c) for c in ident])
     return (
-        points.join(sizes, list(keys))
+        join_frame_values(points, sizes, keys, ident)
         .withColumn("_nb", nb)
         .withColumn("_blk", F.pmod(hashed, F.col("_nb").cast("bigint")).cast("int"))
         .drop("_n")
@@ -137,10 +139,10 @@ def cross_pairs(left_points: DataFrame, right_points: DataFrame, keys: Sequence[
     rb = _blocked(right_points, keys, block_size, ident)
     l_nb = rb.groupBy(*keys).agg(F.max("_nb").alias("_nb_other"))
     r_nb = lb.groupBy(*keys).agg(F.max("_nb").alias("_nb_other"))
-    left = lb.join(l_nb, list(keys)).select(
+    left = join_frame_values(lb, l_nb, keys, ident).select(
         *keys, F.col("_blk").alias("_i"), F.explode(F.sequence(F.lit(0), F.col("_nb_other") - 1)).alias("_j"),
         F.col("x").alias("_xa"), F.col("y").alias("_ya"), F.col("z").alias("_za"), F.col("w").alias("_wa"))
-    right = rb.join(r_nb, list(keys)).select(
+    right = join_frame_values(rb, r_nb, keys, ident).select(
         *keys, F.explode(F.sequence(F.lit(0), F.col("_nb_other") - 1)).alias("_i"), F.col("_blk").alias("_j"),
         F.col("x").alias("_xb"), F.col("y").alias("_yb"), F.col("z").alias("_zb"), F.col("w").alias("_wb"))
     joined = left.join(right.hint(PAIR_JOIN_HINT), [*keys, "_i", "_j"])
@@ -167,7 +169,9 @@ def far_pair_candidates(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     L <= d_max.  A point whose distance to the farthest corner of the frame's bounding
     box is below L cannot be an end of a pair at d_max, so it is dropped.  The
     bound is lowered by a margin far above the rounding of the projections, so
-    floating point never drops a needed point.  Everything is plain min and max
+    floating point never drops a needed point.  Where squares of the frame's extents
+    overflow, some distances do too and the bound says nothing about the others, so
+    every point of such a frame stays.  Everything is plain min and max
     aggregates plus one join per frame; the pair pass then runs on the survivors.
     """
     keys = list(keys)
@@ -183,10 +187,12 @@ def far_pair_candidates(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     margin = F.lit(1e-9) * (F.col("_size") + lower)
     ext = ext.select(*keys, *[f"_{f}_{a}" for a in ("x", "y", "z") for f in ("min", "max")],
                      (lower - margin).alias("_L"))
-    joined = points.join(ext, keys)
+    joined = join_frame_values(points, ext, keys, ["x", "y", "z"])
     reach = {a: F.greatest(F.col(a) - F.col(f"_min_{a}"), F.col(f"_max_{a}") - F.col(a)) for a in ("x", "y", "z")}
     far = F.sqrt(reach["x"] * reach["x"] + reach["y"] * reach["y"] + reach["z"] * reach["z"])
-    return joined.where(far >= F.col("_L")).select(*points.columns)
+    diagonal = [F.col(f"_max_{a}") - F.col(f"_min_{a}") for a in ("x", "y", "z")]
+    bounded = is_finite(diagonal[0] * diagonal[0] + diagonal[1] * diagonal[1] + diagonal[2] * diagonal[2]) & is_finite("_L")
+    return joined.where((far >= F.col("_L")) | ~bounded).select(*points.columns)
 
 
 def frame_d_max(points: DataFrame, keys: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -253,7 +259,7 @@ def sdh(atoms: DataFrame, n_bins: int | str, keys: Sequence[str] = FRAME_KEY, bl
     w = F.col("d_max") / F.lit(3.0)
     e = _edges(w, 4)
     framed = dmax.select(*groups, "d_max", *[e[j].alias(f"_e{j}") for j in range(5)])
-    pts = points.join(framed, groups)
+    pts = join_frame_values(points, framed, groups, ["x", "y", "z"])
     pairs = self_pairs(pts, groups, carry=[f"_e{j}" for j in range(5)], block_size=block_size)
     d = F.col("d")
     counts = pairs.groupBy(*groups).agg(
@@ -283,9 +289,12 @@ def sdh(atoms: DataFrame, n_bins: int | str, keys: Sequence[str] = FRAME_KEY, bl
 
 
 def sdh_text(atoms: DataFrame, n_bins: int, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each frame's project histogram as one string ``(lo:count)(lo:count)...`` in increasing lower edge."""
-    hist = sdh(atoms, n_bins, keys, block_size)
-    return hist_to_text(hist, keys)
+    """Each frame's project histogram as one string ``(lo:count)(lo:count)...`` in increasing lower edge.
+
+    A frame without any finite point has an empty string.
+    """
+    texts = hist_to_text(sdh(atoms, n_bins, keys, block_size), keys)
+    return atoms.select(*keys).distinct().join(texts, list(keys), "left").select(*keys, F.coalesce("hist", F.lit("")).alias("hist"))
 
 
 def hist_to_text(hist: DataFrame, keys: Sequence[str] = FRAME_KEY) -> DataFrame:
@@ -305,7 +314,7 @@ def sdh_equal_width(atoms: DataFrame, n: int, keys: Sequence[str] = FRAME_KEY, b
     keys = list(keys)
     points = weighted_points(atoms, keys)
     dmax = frame_d_max(points, keys, block_size)
-    pts = points.join(dmax, keys)
+    pts = join_frame_values(points, dmax, keys, ["x", "y", "z"])
     pairs = self_pairs(pts, keys, carry=["d_max"], block_size=block_size)
     bin_of = F.when(
         F.col("d_max") > 0, F.least(F.lit(n - 1), F.floor((F.col("d") / F.col("d_max")) * F.lit(n)).cast("int"))
@@ -369,12 +378,33 @@ def sdh_run_total(atoms: DataFrame, width: float, block_size: int = BLOCK_SIZE)
     return hist.join(frames, "run_id").select("run_id", "bin", "bin_lo", "pair_count", "n_frames")
 
 
+def rdf(atoms: DataFrame, type_a: int, type_b: int, width: float, keys: Sequence[str] = FRAME_KEY,
+        block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Radial distribution function between two atom types: how much denser than average each shell is.
+
+    Bins and pair counts are those of :func:`type_pair_sdh`.  g is the density of pairs in the
+    shell divided by that in the bounding box of the frame's finite positions; null when the
+    box has no volume or the ratio is not finite.
+    """
+    counts = type_pair_sdh(atoms, type_a, type_b, width, keys, block_size)
+    frames = atoms.where(_finite_xyz()).groupBy(*keys).agg(*[(F.max(a) - F.min(a)).alias(f"_d{a}") for a in "xyz"])
+    total = counts.groupBy(*keys).agg(F.sum("pair_count").alias("_pairs")).join(frames, list(keys))
+    k, w = F.col("bin").cast("double"), float(width)
+    shell = F.lit(4 / 3 * math.pi * w * w * w) * (3 * k * k + 3 * k + 1)
+    volume = F.col("_dx") * F.col("_dy") * F.col("_dz")
+    g = F.when(volume > 0, F.try_divide(F.col("pair_count") / shell, F.col("_pairs") / volume))
+    return counts.join(total, list(keys)).select(*keys, "bin", F.col("bin_lo").alias("r_lo"), "pair_count", finite_or_null(g).alias("g"))
+
+
 # ---------------------------------------------------------------- every pair
 
 def pair_distances(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE,
-                   copy_chunk: int = 64) -> DataFrame:
+                   copy_chunk: int = 64, run_id: int | None = None, first: int | None = None, last: int | None = None) -> DataFrame:
     """Every ordered pair (a, b) of rows within each frame, a = b included: N squared rows.
 
+    ``run_id`` and the frame range ``first`` to ``last`` (inclusive) bound the output; without
+    them all frames of the table are taken.
+
     d is returned as computed, NaN and infinite values included.  Equal rows
     (same atom id and position) are collapsed into a point with a multiplicity,
     split into chunks of at most ``copy_chunk`` copies so that one hot group of
@@ -382,7 +412,7 @@ def pair_distances(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, block_size
     ``wa * wb`` output rows.
     """
     keys = list(keys)
-    grouped = atoms.groupBy(*keys, "atom_id", "x", "y", "z").agg(F.count(F.lit(1)).alias("_m"))
+    grouped = select_frames(atoms, run_id, first, last).groupBy(*keys, "atom_id", "x", "y", "z").agg(F.count(F.lit(1)).alias("_m"))
     n_chunks = F.ceil(F.col("_m") / F.lit(float(copy_chunk))).cast("int")
     chunked = grouped.select(
         *keys, "atom_id", "x", "y", "z", "_m", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk")

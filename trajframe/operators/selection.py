@@ -29,9 +29,6 @@ from trajframe.functions import nan_safe_gt, nan_safe_le, nan_safe_lt
 
 REGIONS = ("corners", "box")
 
-# Lists longer than this are matched with a semi join instead of an IN list in the plan.
-LONG_LIST = 2000
-
 Bound = tuple[float | None, float | None, float | None]
 
 
@@ -174,11 +171,11 @@ class Selection:
 def select_atoms(atoms: DataFrame, selection: Selection) -> DataFrame:
     """Rows passing every condition of ``selection``, unchanged, repeats included.
 
-    Long atom id lists become a semi join against a one-column DataFrame; adaptive
+    Atom id lists become a semi join against a one-column DataFrame; adaptive
     execution broadcasts that side only once its size is measured.
     """
     ids = selection.atom_ids
-    if ids is not None and len(ids) > LONG_LIST:
+    if ids is not None:
         kept = atoms.where(selection.predicate(use_id_list=False))
         return select_atom_ids(kept, ids)
     return atoms.where(selection.predicate())
@@ -214,8 +211,7 @@ def select_atom_types(atoms: DataFrame, types: Iterable[int | None]) -> DataFram
 def select_atom_ids(atoms: DataFrame, ids: Iterable[int | None] | DataFrame, run_id: int | None = None) -> DataFrame:
     """Rows whose atom number is in ``ids`` (a list of any length, or a DataFrame of ``atom_id``).
 
-    Short lists become an IN predicate.  Long lists and DataFrames are matched with
-    a left semi join on distinct ids, so repeated ids never duplicate rows.
+    The ids are matched with a left semi join, so repeated ids never duplicate rows.
     """
     if run_id is not None:
         atoms = atoms.where(F.col("run_id") == F.lit(int(run_id)))
@@ -225,8 +221,6 @@ def select_atom_ids(atoms: DataFrame, ids: Iterable[int | None] | DataFrame, run
     values = _clean_set(ids) or ()
     if not values:
         return atoms.where(F.lit(False))
-    if len(values) <= LONG_LIST:
-        return atoms.where(F.col("atom_id").isin(list(values)))
     spark = atoms.sparkSession
     wanted = spark.createDataFrame([(int(v),) for v in values], "atom_id bigint")
     return atoms.join(wanted, "atom_id", "left_semi").select(*atoms.columns)

@@ -28,6 +28,25 @@ def frame_time_series(atoms: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def com_drift_rate(atoms: DataFrame, runs: DataFrame) -> DataFrame:
+    """Linear drift velocity of each run's centre of mass: slopes of least-squares lines over simulated time.
+
+    Frames count when their time and centre are defined; with fewer than two different
+    times the velocity is null.  One row per run of ``atoms``.
+    """
+    series = frame_time_series(atoms, runs)
+    counts = finite_or_null(F.col("sim_time_ps")).isNotNull()
+    for a in "xyz":
+        counts = counts & F.col(f"com_{a}").isNotNull()
+    moving = F.count(F.when(counts, 1))
+    used = lambda c: F.when(counts, F.col(c))
+    slopes = [F.regr_slope(used(f"com_{a}"), used("sim_time_ps")).alias(f"v_{a}") for a in "xyz"]
+    spread = (F.max(used("sim_time_ps")) > F.min(used("sim_time_ps"))).alias("_spread")
+    fits = series.groupBy("run_id").agg(moving.alias("n_frames"), spread, *slopes)
+    v = {a: F.when(F.col("_spread"), F.col(f"v_{a}")) for a in "xyz"}
+    return fits.select("run_id", "n_frames", *[v[a].alias(f"v_{a}") for a in "xyz"], F.sqrt(v["x"] * v["x"] + v["y"] * v["y"] + v["z"] * v["z"]).alias("speed"))
+
+
 def com_displacement_series(atoms: DataFrame) -> DataFrame:
     """Frame-to-frame movement of each run's centre of mass, to spot drift and jumps.
 

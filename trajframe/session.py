@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+_written: list[str] = []
+"""Tables that materialize() has written in this process."""
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "trajframe",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -49,6 +52,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"{CHECKPOINT_KEY} must name a folder that all machines share")
         # core settings cannot change at run time; the context's checkpoint folder can
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/trajframe-work"
@@ -67,7 +73,19 @@ def materialize(df, name: str):
     This cuts the lineage like ``DataFrame.checkpoint()`` but stores columnar files,
     which are smaller and faster to write and scan than checkpointed rows; the
     folder lies in the shared checkpoint location, so it survives executor loss.
+    Call :func:`release` once the final result is written.
     """
     path = new_work_dir(df.sparkSession, name)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def release(spark: SparkSession) -> int:
+    """Delete the tables that :func:`materialize` wrote in this process; frames built on them end with them."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    n = len(_written)
+    while _written:
+        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(conf).delete(path, True)
+    return n
