@@ -193,3 +193,34 @@ def test_sdh_text_matches_bins_medium(spark, medium_dir):
     want = {k: "".join(f"({java_layout(lo)}:{n})" for lo, n in sorted(v)) for k, v in bins.items()}
     got = {(r["run_id"], r["frame_no"]): r["hist"] for r in pairs.sdh_text(atoms, 4).collect()}
     assert got == want and len(want) > 0
+
+
+def test_sampled_pairs_estimate_a_large_frame(spark):
+    import numpy as np
+
+    # made-up frame: two clouds, and one position that a third of all rows share
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(0, 2, (1200, 3)), rng.normal(6, 1, (800, 3)), np.full((1000, 3), 2.5)])
+    atoms = golden_atoms(spark, [(1, 1, k, 1, *map(float, p), 0.0, 1.0) for k, p in enumerate(points)])
+    a, b = np.triu_indices(len(points), 1)
+    d = np.sort(np.sqrt(((points[a] - points[b]) ** 2).sum(axis=1)))
+    assert pairs.sampled_pairs(atoms, block_size=32).count() < 0.11 * len(d)
+
+    exact = np.bincount(np.floor(d).astype(int), minlength=64)
+    estimate = np.zeros(64)
+    for r in pairs.approx_sdh_fixed_width(atoms, 1.0, block_size=32).collect():
+        estimate[r.bin] = r.est_count
+    assert np.abs(estimate - exact).max() <= 0.01 * len(d)
+
+    row = pairs.approx_pair_distance_quantiles(atoms, block_size=32).first()
+    assert row.n_pairs == len(d)
+    for p, q in ((0.1, row.q10), (0.5, row.q50), (0.9, row.q90)):
+        assert np.searchsorted(d, q, "right") >= (p - 0.01) * len(d) and np.searchsorted(d, q) <= (p + 0.01) * len(d)
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 1024])
+def test_small_rings_meet_in_full(spark, block):
+    atoms = golden_atoms(spark, ODD_ROWS + [(4, 1, 1, 1, 0.0, 0.0, 0.0, 0.0, 1.0), (4, 1, 2, 1, 1.0, 0.0, 0.0, 0.0, 1.0), (4, 1, 3, 1, 1e308, 0.0, 0.0, 0.0, 1.0)])
+    exact = sorted(map(tuple, pairs.sdh_fixed_width(atoms, 1.5).collect()))
+    assert sorted(map(tuple, pairs.approx_sdh_fixed_width(atoms, 1.5, block_size=block).collect())) == exact
+    assert {r.run_id: r.n_pairs for r in pairs.approx_pair_distance_quantiles(atoms, block_size=block).collect()}[4] == 1

@@ -435,59 +435,83 @@ def pair_distances(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, block_size
 # ---------------------------------------------------------------- approximate answers
 
 QUANTILES = (0.1, 0.5, 0.9)
-
-# Frames with at most this many pairs get exact nearest-rank quantiles from a bounded list.
-EXACT_PAIR_LIMIT = 4096
+SAMPLE_BLOCK = 256
+NEIGHBOURS = 4
+SKETCH_SIZE = 4096
+COPY_RUN = 4096
+
+
+def _single_rows(atoms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Finite positions, one row per atom row; copies get a number ``_copy``, so that a hash can part them."""
+    runs = weighted_points(atoms, keys).withColumn("_run", F.explode(F.sequence(F.lit(0), F.floor((F.col("w") - 1) / COPY_RUN))))
+    in_run = F.least(F.lit(COPY_RUN).cast("bigint"), F.col("w") - F.col("_run") * COPY_RUN)
+    numbered = runs.select(*keys, "x", "y", "z", "_run", F.explode(F.sequence(F.lit(1).cast("bigint"), in_run)).alias("_k"))
+    return numbered.select(*keys, "x", "y", "z", (F.col("_run") * COPY_RUN + F.col("_k")).alias("_copy"))
+
+
+def sampled_pairs(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, block_size: int = SAMPLE_BLOCK,
+                  neighbours: int = NEIGHBOURS) -> DataFrame:
+    """A random share of each frame's unordered pairs of different rows: keys, ``n_pairs`` and ``d`` (finite only).
+
+    Rows are dealt into blocks by hash and the blocks stand in a ring; each meets itself and
+    the next ``neighbours`` ones.  Every row takes part and every pair is equally likely to be
+    included, so the work grows with a frame's rows, not with their square.  In a ring of at
+    most ``2 * neighbours + 1`` blocks all pairs meet.  ``n_pairs`` is the number of all pairs
+    of the frame.  It is null where distances can overflow: such a frame's finite pairs
+    have to be counted, so its blocks all meet.
+    """
+    keys = list(keys)
+    ident = ["x", "y", "z", "_copy"]
+    rows = _single_rows(atoms, keys)
+    frames = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[(F.max(a) - F.min(a)).alias(f"_d{a}") for a in "xyz"])
+    bounded = is_finite(F.col("_dx") * F.col("_dx") + F.col("_dy") * F.col("_dy") + F.col("_dz") * F.col("_dz"))
+    frames = frames.select(*keys, "_n", F.ceil(F.col("_n") / F.lit(float(block_size))).cast("int").alias("_nb"), bounded.alias("_bounded"))
+    half = F.floor(F.col("_nb") / 2).cast("int")
+    frames = frames.select(
+        *keys, "_nb", F.when(F.col("_bounded"), F.least(F.lit(neighbours), half)).otherwise(half).alias("_reach"),
+        F.when(F.col("_bounded"), (F.col("_n") * (F.col("_n") - 1) / 2).cast("bigint")).alias("n_pairs"))
+    dealt = join_frame_values(rows, frames, keys, ident).withColumn("_h", F.xxhash64(*ident))
+    steps = dealt.withColumn("_blk", F.pmod("_h", F.col("_nb").cast("bigint")).cast("int")).withColumn(
+        "_step", F.explode(F.sequence(F.lit(0), F.col("_reach"))))
+    # in an even ring, opposite blocks would meet twice
+    left = steps.where((2 * F.col("_step") < F.col("_nb")) | (2 * F.col("_blk") < F.col("_nb"))).select(
+        *keys, "_blk", "_step", "n_pairs", *[F.col(c).alias(f"{c}_a") for c in [*ident, "_h"]])
+    right = steps.select(*keys, F.pmod(F.col("_blk") - F.col("_step"), F.col("_nb")).alias("_blk"), "_step",
+                         *[F.col(c).alias(f"{c}_b") for c in [*ident, "_h"]])
+    values_a, values_b = (F.struct(*[F.col(f"{c}_{side}") for c in ident]) for side in "ab")
+    once = (F.col("_step") > 0) | (F.col("_h_a") < F.col("_h_b")) | ((F.col("_h_a") == F.col("_h_b")) & (values_a < values_b))
+    joined = left.join(right.hint(PAIR_JOIN_HINT), [*keys, "_blk", "_step"]).where(once)
+    d = distance(F.col("x_a"), F.col("y_a"), F.col("z_a"), F.col("x_b"), F.col("y_b"), F.col("z_b"))
+    return joined.select(*keys, "n_pairs", d.alias("d")).where(is_finite("d"))
 
 
-def approx_pair_distance_quantiles(atoms: DataFrame, accuracy: int = 10000, keys: Sequence[str] = FRAME_KEY,
-                                   block_size: int = BLOCK_SIZE, copy_chunk: int = 64) -> DataFrame:
+def approx_pair_distance_quantiles(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, block_size: int = SAMPLE_BLOCK,
+                                   neighbours: int = NEIGHBOURS) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of each frame's pair distances.
 
-    The population is every unordered pair of two different rows with a finite
-    distance.  For large frames, pairs stream from the tiles into a mergeable
-    quantile sketch (``percentile_approx``) with rank error about P / accuracy, so the
-    memory per frame is the sketch, not the N^2 distances an exact answer needs.
-    Frames with at most ``EXACT_PAIR_LIMIT`` pairs, where a 1 % rank tolerance is
-    less than one pair, get the exact nearest-rank value from a bounded list.
-    ``n_pairs`` is exact.
+    The population is every unordered pair of two different rows with a finite distance;
+    ``n_pairs`` is its exact size.  The pairs of :func:`sampled_pairs` go into a mergeable
+    sketch, which holds few distances as they are and many within a tenth of a percent of
+    their rank; with the default parameters the whole error stays well below 1 % of the rank.
     """
-    keys = list(keys)
-    points = weighted_points(atoms, keys)
-    n = points.groupBy(*keys).agg(F.sum("w").alias("_n"))
-    flagged = points.join(
-        n.select(*keys, ((F.col("_n") * (F.col("_n") - 1) / 2) <= F.lit(EXACT_PAIR_LIMIT)).alias("_small")), keys)
-    pairs = self_pairs(flagged, keys, carry=["_small"], block_size=block_size).where(F.col("w_unordered") > 0)
-    # a pair of points stands for w_unordered pairs of rows; copies are expanded in
-    # bounded runs so that no single row expands without limit
-    run = copy_chunk * copy_chunk
-    runs = F.ceil(F.col("w_unordered") / F.lit(float(run))).cast("int")
-    expanded = pairs.select(*keys, "_small", "d", "w_unordered", F.explode(F.sequence(F.lit(0), runs - 1)).alias("_run"))
-    run_len = F.least(F.lit(run).cast("bigint"), F.col("w_unordered") - F.col("_run") * F.lit(run))
-    rows = expanded.select(*keys, "_small", F.explode(F.array_repeat(F.col("d"), run_len.cast("int"))).alias("_d"))
-    agg = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.max("_small").alias("_small"),
-        F.percentile_approx("_d", list(QUANTILES), accuracy).alias("_q"),
-        F.array_sort(F.collect_list(F.when(F.col("_small"), F.col("_d")))).alias("_all"),
-    )
-    cols = []
-    for i, p in enumerate(QUANTILES):
-        rank = F.greatest(F.lit(1), F.ceil(F.lit(p) * F.col("n_pairs")).cast("int"))
-        exact = F.element_at(F.col("_all"), rank)
-        cols.append(F.when(F.col("_small"), exact).otherwise(F.col("_q")[i]).alias(f"q{int(round(p * 100))}"))
-    return agg.select(*keys, "n_pairs", *cols)
+    sketches = sampled_pairs(atoms, keys, block_size, neighbours).groupBy(*keys).agg(
+        F.coalesce(F.max("n_pairs"), F.count(F.lit(1))).alias("n_pairs"), F.kll_sketch_agg_double("d", F.lit(SKETCH_SIZE)).alias("_sketch"))
+    return sketches.select(*keys, "n_pairs", *[F.kll_sketch_get_quantile_double("_sketch", F.lit(p)).alias(f"q{round(p * 100)}") for p in QUANTILES])
 
 
-def approx_sdh_fixed_width(atoms: DataFrame, width: float, keys: Sequence[str] = FRAME_KEY,
-                           block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Estimated fixed-width histogram per frame; estimates are within 0.01 * P of the exact counts.
+def approx_sdh_fixed_width(atoms: DataFrame, width: float, keys: Sequence[str] = FRAME_KEY, block_size: int = SAMPLE_BLOCK,
+                           neighbours: int = NEIGHBOURS) -> DataFrame:
+    """Estimated fixed-width histogram of each frame's pair distances, for frames too large to count every pair.
 
-    Counts come from the exact tiled pair stream, so the stated error bound holds
-    with room to spare; columns follow the estimate layout (``est_count``).
+    Counts of :func:`sampled_pairs` are scaled to the number of all pairs.  With the default
+    parameters a bin's standard error is below 0.1 % of all pairs of the frame.
     """
-    exact = sdh_fixed_width(atoms, width, keys, block_size)
-    return exact.select(*keys, "bin", "bin_lo", F.col("pair_count").alias("est_count"))
+    width, keys = _check_width(width), list(keys)
+    counted = sampled_pairs(atoms, keys, block_size, neighbours).groupBy(*keys, F.floor(F.col("d") / F.lit(width)).cast("bigint").alias("bin")).agg(
+        F.count(F.lit(1)).alias("_c"), F.max("n_pairs").alias("_all"))
+    scale = counted.groupBy(*keys).agg((F.coalesce(F.max("_all"), F.sum("_c")) / F.sum("_c")).alias("_scale"))
+    estimate = F.round(F.col("_c") * F.col("_scale")).cast("bigint")
+    return counted.join(scale, keys).select(*keys, "bin", (F.col("bin") * F.lit(width)).alias("bin_lo"), estimate.alias("est_count"))
 
 
 # DuckDB statements over ``frame_atoms`` that state what the pair queries return.
@@ -592,13 +616,3 @@ SELECT a.run_id, a.frame_no, a.atom_id AS atom_id_a, b.atom_id AS atom_id_b,
        sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z)) AS d
 FROM frame_atoms a JOIN frame_atoms b ON a.run_id = b.run_id AND a.frame_no = b.frame_no
 WHERE a.run_id = {int(run_id)}"""
-
-
-def approx_fixed_width_sdh_sql(width: float) -> str:
-    """The exact fixed-width histogram, named as the estimate's columns (error 0 is within the bound)."""
-    return (
-        "WITH" + _DISTINCT_ROW_PAIRS_SQL.format(source="frame_atoms") + f"""
-SELECT run_id, frame_no, floor(d / {width!r})::BIGINT AS bin, floor(d / {width!r})::BIGINT * {width!r} AS bin_lo,
-       count(*) AS est_count
-FROM row_pairs WHERE isfinite(d) GROUP BY ALL"""
-    )
