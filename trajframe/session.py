@@ -10,13 +10,17 @@ one place.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 _written: list[str] = []
-"""Tables that materialize() has written in this process."""
+"""Tables that materialize() has written in this process and that no block of temporary_tables() deletes."""
+_block: ContextVar[list[str]] = ContextVar("tables", default=_written)
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "trajframe",
@@ -76,16 +80,32 @@ def materialize(df, name: str):
     Call :func:`release` once the final result is written.
     """
     path = new_work_dir(df.sparkSession, name)
-    _written.append(path)
+    _block.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize` writes inside the block when it ends."""
+    tables: list[str] = []
+    before = _block.set(tables)
+    try:
+        yield
+    finally:
+        _block.reset(before)
+        _delete(spark, tables)
+
+
 def release(spark: SparkSession) -> int:
     """Delete the tables that :func:`materialize` wrote in this process; frames built on them end with them."""
+    return _delete(spark, _written)
+
+
+def _delete(spark: SparkSession, tables: list[str]) -> int:
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    n = len(_written)
-    while _written:
-        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
+    n = len(tables)
+    while tables:
+        path = jvm.org.apache.hadoop.fs.Path(tables.pop())
         path.getFileSystem(conf).delete(path, True)
     return n
