@@ -17,8 +17,8 @@ from trajframe.operators import moments, pairs, quality, selection, series
 from trajframe.operators.selection import Selection
 from trajframe.plans import requests, store
 from trajframe.plans.requests import Request
-from trajframe.session import new_work_dir
-from trajframe.sources import export, staging, text
+from trajframe.session import materialize, new_work_dir, temporary_tables
+from trajframe.sources import curation, export, staging, text
 from trajframe.sources.tables import read_atoms, read_table
 
 # Default parameters of the jobs.
@@ -224,8 +224,10 @@ def ingest_trajectory_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lines, chunks = _lines_and_chunks(spark, base_dir)
     out = new_work_dir(spark, "ingest")
-    text.rejected_atom_lines(lines, chunks).write.parquet(f"{out}/quarantine")
-    staging.write_clustered(text.ingest_trajectory_text(lines, chunks), f"{out}/staged")
+    with temporary_tables(spark):
+        parsed = materialize(text.parse_atom_lines(lines, chunks), "parsed-lines")
+        text.rejected(parsed).write.parquet(f"{out}/quarantine")
+        staging.write_clustered(text.loaded(parsed), f"{out}/staged")
     return spark.read.parquet(f"{out}/staged")
 
 
@@ -271,14 +273,21 @@ def merge_text_into_staged_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lines, chunks = _lines_and_chunks(spark, base_dir)
     table = new_work_dir(spark, "merged")
-    text.rejected_atom_lines(lines, chunks).write.parquet(f"{table}-quarantine")
-    parsed = text.ingest_trajectory_text(lines, chunks)
     atoms = read_atoms(spark, base_dir)
-    for _ in range(2):
-        staging.merge_text_into_staged(atoms, parsed, table)
+    with temporary_tables(spark):
+        parsed = materialize(text.parse_atom_lines(lines, chunks), "parsed-lines")
+        text.rejected(parsed).write.parquet(f"{table}-quarantine")
+        for _ in range(2):
+            staging.merge_text_into_staged(atoms, text.loaded(parsed), table)
     return staging.read_merged(spark, table)
 
 
+def curate_trajectories_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One clean atom table from the staged records and the raw files; dropped frames and lines go beside it."""
+    lines, chunks = _lines_and_chunks(spark, base_dir)
+    return curation.curate_trajectories(read_atoms(spark, base_dir), lines, chunks, new_work_dir(spark, "curated"))
+
+
 def export_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the centre-of-mass series of the largest run as a text folder."""
     atoms = read_atoms(spark, base_dir)
