@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajframe.functions import finite_or_null
-from trajframe.operators import moments, pairs, quality, selection, series
+from trajframe.operators import moments, motion, pairs, quality, selection, series
 from trajframe.operators.selection import Selection
 from trajframe.plans import requests, store
 from trajframe.plans.requests import Request
@@ -170,6 +170,16 @@ def com_drift_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.com_drift_rate(read_atoms(spark, base_dir), read_table(spark, base_dir, "sim_runs"))
 
 
+def msd_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean squared displacement of every run for every lag between its frames."""
+    return motion.msd(read_atoms(spark, base_dir), read_table(spark, base_dir, "sim_runs"))
+
+
+def rmsd_to_first_frame_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departure of every frame from the first one of its run."""
+    return motion.rmsd_to_first_frame(read_atoms(spark, base_dir))
+
+
 def export_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export all per-frame series of all runs as text folders."""
     return export.export_series(read_atoms(spark, base_dir), new_work_dir(spark, "series-text"))

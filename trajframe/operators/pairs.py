@@ -59,7 +59,7 @@ def weighted_points(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, extra: Se
     return src.groupBy(*keys, *extra, "x", "y", "z").agg(F.count(F.lit(1)).alias("w"))
 
 
-def _blocked(points: DataFrame, keys: Sequence[str], block_size: int, ident: Sequence[str]) -> DataFrame:
+def blocked(points: DataFrame, keys: Sequence[str], block_size: int, ident: Sequence[str]) -> DataFrame:
     """Attach the frame's block count ``_nb`` and the point's block ``_blk``.
 
     The per-frame sizes are a small aggregate joined back on the frame key; the
@@ -89,7 +89,7 @@ def self_pairs(points: DataFrame, keys: Sequence[str] = FRAME_KEY, extra: Sequen
     Columns stay flat (no structs) to keep the per-pair work inside generated code.
     """
     ident = [*extra, "x", "y", "z"]
-    b = _blocked(points, keys, block_size, ident).withColumn("_h", F.xxhash64(*[F.col(c) for c in ident]))
+    b = blocked(points, keys, block_size, ident).withColumn("_h", F.xxhash64(*[F.col(c) for c in ident]))
     left = b.select(
         *keys,
         F.col("_blk").alias("_i"),
@@ -135,8 +135,8 @@ def cross_pairs(left_points: DataFrame, right_points: DataFrame, keys: Sequence[
     right block once.  Columns: keys, ``d`` (finite only), ``w`` = wa * wb.
     """
     ident = ["x", "y", "z"]
-    lb = _blocked(left_points, keys, block_size, ident)
-    rb = _blocked(right_points, keys, block_size, ident)
+    lb = blocked(left_points, keys, block_size, ident)
+    rb = blocked(right_points, keys, block_size, ident)
     l_nb = rb.groupBy(*keys).agg(F.max("_nb").alias("_nb_other"))
     r_nb = lb.groupBy(*keys).agg(F.max("_nb").alias("_nb_other"))
     left = join_frame_values(lb, l_nb, keys, ident).select(
@@ -418,7 +418,7 @@ def pair_distances(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, block_size
         *keys, "atom_id", "x", "y", "z", "_m", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk")
     ).withColumn("w", F.least(F.lit(copy_chunk).cast("bigint"), F.col("_m") - F.col("_chunk") * F.lit(copy_chunk)))
     ident = ["atom_id", "x", "y", "z", "_chunk"]
-    b = _blocked(chunked.drop("_m"), keys, block_size, ident)
+    b = blocked(chunked.drop("_m"), keys, block_size, ident)
     left = b.select(*keys, F.col("_blk").alias("_i"), F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_j"),
                     F.col("atom_id").alias("atom_id_a"), F.col("x").alias("_xa"), F.col("y").alias("_ya"),
                     F.col("z").alias("_za"), F.col("w").alias("_wa"))
