@@ -119,6 +119,8 @@ def test_benchmark_overlap(spark, docs, rows):
     table = spark.createDataFrame(items, "item_id long, text string")
     assert by_id(decontamination.benchmark_overlap(docs, table)) == expected
     clean = {doc for doc, found in expected.items() if not found[3]}
+    places = lambda **limit: sorted(tuple(row) for row in decontamination.find_windows(docs, table, **limit).withColumn("items", F.sort_array("items")).collect())
+    assert places() == places(broadcast_characters=0)
     left = decontamination.drop_contaminated(docs, table)
     assert left.columns == docs.columns and {row.doc_id for row in left.collect()} == clean
 

@@ -4,8 +4,8 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z as
 Every run of ten words of a benchmark item is a window, and so is a shorter item as a
 whole.  The windows form a hash table under their longest word.  The documents' words
 are looked up there as they stream past, and where one is found the whole window is
-compared.  The table goes to every executor if its measured size allows; a larger one
-is joined by shuffling.
+compared.  The table goes to every executor if its measured size allows; with a larger
+one, hashes of the documents' own windows are shuffled to it.
 """
 
 from __future__ import annotations
@@ -32,19 +32,31 @@ def benchmark_windows(items: DataFrame, item_col: str = "item_id", text_col: str
         "phrase", "items", "window_words", (-F.col("l.back")).alias("offset"), F.xxhash64(F.lower("l.word")).alias("anchor"))
 
 
-def find_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
+def find_windows(docs: DataFrame, items: DataFrame, broadcast_characters: int = BROADCAST_CHARACTERS) -> DataFrame:
     """Every place where a document (doc_id, text) holds a benchmark window: doc_id, start, window_words, items."""
     windows = materialize(benchmark_windows(items), "benchmark")
     size = windows.agg(F.sum(F.length("phrase") + F.length(F.array_join("items", " ")))).first()[0] or 0
-    if size <= BROADCAST_CHARACTERS:
-        windows = F.broadcast(windows)
+    if size > broadcast_characters:
+        return _find_by_shuffle(docs, windows)
     places = docs.select("doc_id", words(F.col("text"), NO_LETTER_RUN).alias("w")).select("doc_id", "w", F.posexplode("w").alias("at", "word"))
-    found = places.withColumn("anchor", F.xxhash64(F.lower("word"))).join(windows, "anchor")
+    found = places.withColumn("anchor", F.xxhash64(F.lower("word"))).join(F.broadcast(windows), "anchor")
     start = F.col("at") - F.col("offset")
     phrase = ascii_lower(F.array_join(F.slice("w", F.greatest(start + 1, F.lit(1)), F.col("window_words")), " "))
     return found.where((start >= 0) & (phrase == F.col("phrase"))).select("doc_id", start.alias("start"), "window_words", "items")
 
 
+def _find_by_shuffle(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """The same places for a table of any size: only hashes of 128 bits travel, one for each word and window length."""
+    key = ["window_words", "key_a", "key_b"]
+    hashes = lambda phrase: (F.xxhash64(phrase).alias("key_a"), F.xxhash64(F.lit(1), phrase).alias("key_b"))
+    lengths = sorted(n for n, in windows.select("window_words").distinct().collect())
+    split = docs.select("doc_id", words(ascii_lower(F.col("text")), NO_LETTER_RUN).alias("w")).select("doc_id", "w", F.explode(F.array(*map(F.lit, lengths))).alias("window_words"))
+    last = F.size("w") - F.col("window_words")
+    starts = split.select("doc_id", "w", "window_words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("start"))
+    places = starts.select("doc_id", "start", "window_words", *hashes(F.array_join(F.slice("w", F.col("start") + 1, F.col("window_words")), " ")))
+    return places.join(windows.select("window_words", *hashes(F.col("phrase")), "items"), key).select("doc_id", "start", "window_words", "items")
+
+
 def _covered(spans: str) -> F.Column:
     """Number of words in a union of spans (start, window_words)."""
     zero = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n"))
