@@ -88,6 +88,13 @@ def test_pair_distances_counts(spark):
     assert out.where((F.col("run_id") == 2) & (F.col("d") == float("inf"))).count() == 2
 
 
+def test_pair_distances_job_covers_the_whole_run(spark, scratch):
+    rows = [(1, frame, atom, 1, float(atom), 0.0, 0.0, 0.0, 1.0) for frame in (-3, 0, 5000, 5001, 158000) for atom in (1, 2, 3)]
+    golden_atoms(spark, [*rows, (2, 7, 1, 1, 0.0, 0.0, 0.0, 0.0, 1.0)]).write.parquet(f"{scratch}/long-run/frame_atoms.parquet")
+    counts = jobs.pair_distances_job(spark, f"{scratch}/long-run").groupBy("run_id", "frame_no").count().collect()
+    assert {tuple(r) for r in counts} == {(1, frame, 9) for frame in (-3, 0, 5000, 5001, 158000)}
+
+
 def _brute_pairs(rows):
     import itertools
 

@@ -155,9 +155,11 @@ TYPE_B = 1
 
 
 def pair_distances_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every ordered pair of the frames 0 to 5000 of the largest run."""
+    """Every ordered pair of the largest run, from its first frame to its last."""
     atoms = read_atoms(spark, base_dir)
-    return pairs.pair_distances(atoms, run_id=largest_run(atoms), first=FRAME_FIRST, last=FRAME_LAST)
+    run_id = largest_run(atoms)
+    first, last = atoms.where(F.col("run_id") == run_id).agg(F.min("frame_no"), F.max("frame_no")).first()
+    return pairs.pair_distances(atoms, run_id=run_id, first=first, last=last)
 
 
 def rdf_job(spark: SparkSession, base_dir: str) -> DataFrame:
