@@ -169,6 +169,21 @@ def test_quality_verdict_tells_junk_from_prose(spark):
     assert {row.doc_id for row in quality.judge(table).where("kept").collect()} == set(range(5, 60))
 
 
+def test_quality_compares_each_language_with_itself(spark):
+    rng = random.Random(3)
+    text = lambda words: " ".join(rng.choice(words.split()) for _ in range(150))
+    russian = lambda: text("и в не на что дом река камень вечер тихий дорога")
+    portuguese = lambda: text("de que o a se uma casa rio pedra noite calma estrada")
+    # made-up junk: every word between symbols
+    junk = lambda: text("abcdef%%|### fedcba%%|### bcdafe%%|### cdefab%%|### defabc%%|### efabcd%%|### eabfcd%%|### aebfcd%%|###")
+    texts = [(russian(), "ru") for _ in range(30)] + [(portuguese(), "pt") for _ in range(10)]
+    texts += [(russian(), lang) for lang in (None, "und") for _ in range(10)] + [(portuguese(), lang) for lang in (None, "und") for _ in range(3)]
+    table = spark.createDataFrame([(k, *row) for k, row in enumerate([*texts, (junk(), "pt")])], "doc_id long, text string, lang string")
+    verdicts = quality.judge(table).where("NOT base_failed")
+    assert {row.doc_id for row in verdicts.where("kept").collect()} == set(range(len(texts)))
+    assert [row.doc_id for row in verdicts.where("NOT kept").collect()] == [len(texts)]
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     assert repeated_passages.remove_repeated_passages(none).count() == 0

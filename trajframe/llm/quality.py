@@ -4,7 +4,8 @@ Base rules look at length and repetition.  A document that passes them is compar
 with its language's reference: the Jensen-Shannon distance between its histogram of
 character classes and the reference's, and likewise for very common words.  References
 are the medians over all documents of a language, so unusual ones hardly move them.
-Only documents far off in both are rejected.  Short texts have rough histograms, so they
+Only documents far off in both are rejected, so a language that uses none of the listed
+words is in effect judged by the base rules.  Short texts have rough histograms, so they
 may be farther off, and texts below a minimum length aren't compared at all.
 """
 
@@ -34,6 +35,9 @@ COMMON_WORDS = {
 }
 """Some of the most frequent words of each language."""
 
+NO_LANGUAGE = ("", "und", "mul", "mis", "zxx")
+"""Values that name no single language: blank, undetermined, multiple, uncoded, not linguistic."""
+
 CLASSES = {"upper": "[^A-Z]+", "digit": "[^0-9]+", "mark": "[^.,;:!?]+", "symbol": "[^#*$%&|<>]+"}
 """Character classes and the pattern of everything outside."""
 
@@ -92,27 +96,28 @@ def _distance(p: str, q: str) -> Column:
 
 
 def references(measured: DataFrame) -> DataFrame:
-    """Median histograms of each listed language; all other documents share one more reference."""
+    """Median histograms of each language; none for documents without one."""
     sizes = {"classes": len(CLASSES) + 3, "common": sum(map(len, COMMON_WORDS.values())) + 1}
     medians = [F.percentile_approx(F.get(name, F.lit(i)), 0.5, 1000).alias(f"{name}_{i}") for name, size in sizes.items() for i in range(size)]
-    found = measured.where(F.col("n_words") >= MIN_WORDS).groupBy(_known_language().alias("known")).agg(*medians)
+    found = measured.where(F.col("n_words") >= MIN_WORDS).groupBy(_known_language().alias("known")).agg(*medians).where("known IS NOT NULL")
     whole = lambda name: F.array(*[F.col(f"{name}_{i}") / reduce(Column.__add__, [F.col(f"{name}_{k}") for k in range(sizes[name])]) for i in range(sizes[name])])
     return found.select("known", whole("classes").alias("ref_classes"), whole("common").alias("ref_common"))
 
 
 def _known_language() -> Column:
-    return F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise("")
+    return F.when(~F.lower(F.btrim("lang")).isin(*NO_LANGUAGE), F.col("lang"))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Verdict on every document: doc_id, the base figures, both distances, base_failed, kept.
 
-    Null texts count as empty and fail.  Documents of a language without a list, or
-    without a language, are compared with the medians of all such documents.  Equal rows
-    get equal verdicts; other columns are ignored; an empty table gives an empty result.
+    Null texts count as empty and fail.  Every value of the language column has a reference
+    of its own.  Documents without a language are judged by the base rules alone, with
+    distances of 0.  Equal rows get equal verdicts; other columns are ignored; an empty table
+    gives an empty result.
     """
     measured = materialize(measure(docs, id_col, text_col, lang_col), "measured")
-    # at most one row for each listed language and one more
+    # one small row for each language
     compared = measured.withColumn("known", _known_language()).join(F.broadcast(references(measured)), "known", "left")
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     odd = (F.col("class_distance") > CLASS_LIMIT + CLASS_ALLOWANCE / F.greatest("n_words", F.lit(1))) & (F.col("common_distance") > COMMON_LIMIT)
