@@ -160,6 +160,13 @@ def test_quality_figures(docs, rows):
     assert verdicts.where("kept AND base_failed").count() == 0
 
 
+def test_repeated_words_of_a_very_long_text(spark):
+    # the hashes of "k860171 a b" and "k5107628 a b" have their first 43 bits in common
+    text = "k860171 a b k5107628 a b" + " x" * 2**20
+    table = spark.createDataFrame([(1, text, "en")], "doc_id long, text string, lang string")
+    assert quality.measure(table).first().n_repeat_words == 2**20
+
+
 def test_quality_verdict_tells_junk_from_prose(spark):
     rng = random.Random(2)
     prose = lambda: " ".join(rng.choice(["the", "of", "and", "to", "in", "house", "river", "walking", "stone", "evening,", "quiet."]) + rng.choice(["", "", "s"]) for _ in range(150))

@@ -45,14 +45,11 @@ CLASSES = {"upper": "[^A-Z]+", "digit": "[^0-9]+", "mark": "[^.,;:!?]+", "symbol
 def _repeated_words(w: str, n: str) -> Column:
     """Words inside any run of three words that the text holds more than once.
 
-    Each run is one number: its hash with the position in the lowest bits, as many as the
-    word count needs.  After sorting, equal runs stand side by side.
+    Each run is its hash and its position.  After sorting, equal runs stand side by side.
     """
-    hash_bits = F.expr(f"shiftleft(-1L, char_length(bin({n})))")
-    coded = lambda word, at: F.xxhash64(word, F.get(w, at + 1), F.get(w, at + 2)).bitwiseAND(hash_bits).bitwiseOR(at)
-    runs = F.sort_array(F.transform(F.slice(w, F.lit(1), F.col(n) - 2), coded))
-    place = lambda code: code.bitwiseAND(F.bitwise_not(hash_bits))
-    pair = lambda a, b: F.when(a.bitwiseXOR(b).bitwiseAND(hash_bits) == 0, F.array(place(a), place(b)))
+    run = lambda word, at: F.struct(F.xxhash64(word, F.get(w, at + 1), F.get(w, at + 2)).alias("hash"), at.alias("at"))
+    runs = F.sort_array(F.transform(F.slice(w, F.lit(1), F.col(n) - 2), run))
+    pair = lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["at"], b["at"]))
 
     def covered(s: Column) -> Column:
         starts = F.flatten(F.array_compact(F.zip_with(F.slice(s, F.lit(1), F.col(n) - 3), F.slice(s, F.lit(2), F.col(n) - 3), pair)))
