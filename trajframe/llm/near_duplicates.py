@@ -1,13 +1,14 @@
-"""Near-duplicate documents: an LSH forest finds families, full shingle sets decide.
+"""Near-duplicate documents: bands of minimum hashes find families, full shingle sets decide.
 
 Words are divided by ASCII white space, A-Z count as a-z.  A document's set holds its
 distinct runs of five words (all its words as one run if it has fewer); two documents
 are linked when 100 * intersection >= 75 * union, and a component is a chain of links.
 
 1. Documents with equal sets form one class, so copies cost nothing later.
-2. A class has 32 signatures of four minimum hashes.  Sorted by one of them, classes
-   with a common signature are neighbours; each is tied to the lowest of them.  Two
-   sets at the threshold share none of the 32 with a probability of 5 in a million.
+2. A class has 32 bands of four minimum hashes.  Classes with an equal band are grouped,
+   and each is tied to the lowest of its group.  Two sets at the threshold share none of
+   the 32 with a probability of 5 in a million.  All bands have the same size: longer
+   ones would thin out crowded groups, but lose links at the threshold.
 3. Classes tied by any chain form a family.  A family's full sets are compared in
    blocks of a bounded size, as matrix products, and only a spanning forest of the
    links found leaves a block.  A large family spreads over many pairs of blocks.
@@ -28,14 +29,14 @@ from trajframe.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-ORDERS = 32
-DEPTH = 4
+BANDS = 32
+BAND_SIZE = 4
 BLOCK_CLASSES = 512
 """Classes of a family that are compared with each other in one go."""
 
 _RANDOM = np.random.default_rng(20)
-_FACTORS = (_RANDOM.integers(0, 2**32, (ORDERS * DEPTH, 1), dtype=np.uint64) | np.uint64(1)).astype(np.uint32)
-_FLIPS = _RANDOM.integers(0, 2**32, (ORDERS * DEPTH, 1), dtype=np.uint64).astype(np.uint32)
+_FACTORS = (_RANDOM.integers(0, 2**32, (BANDS * BAND_SIZE, 1), dtype=np.uint64) | np.uint64(1)).astype(np.uint32)
+_FLIPS = _RANDOM.integers(0, 2**32, (BANDS * BAND_SIZE, 1), dtype=np.uint64).astype(np.uint32)
 _CHUNK = 4096
 
 
@@ -49,15 +50,15 @@ def shingle_sets(words: Words) -> Iterator[np.ndarray]:
             yield whole[text : text + (last > first)]
 
 
-def _order_keys(shingles: np.ndarray) -> np.ndarray:
-    """The set's signature in each sorted order: a hash of four minimum hashes and the order's number."""
-    lowest = np.full(ORDERS * DEPTH, 2**32 - 1, dtype=np.uint32)
+def _band_keys(shingles: np.ndarray) -> np.ndarray:
+    """One key for each band: a hash of its four minimum hashes and its number."""
+    lowest = np.full(BANDS * BAND_SIZE, 2**32 - 1, dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), _CHUNK):
         np.minimum(lowest, ((short[at : at + _CHUNK] ^ _FLIPS) * _FACTORS).min(axis=1), out=lowest)
-    values = lowest.reshape(ORDERS, DEPTH).astype(np.uint64)
-    keys = np.arange(ORDERS, dtype=np.uint64)
-    for k in range(DEPTH):
+    values = lowest.reshape(BANDS, BAND_SIZE).astype(np.uint64)
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for k in range(BAND_SIZE):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, k])
     return keys
 
@@ -70,7 +71,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at, found in enumerate(shingle_sets(words), words.row):
                 if len(found):
                     place = np.arange(1, len(found) + 1, dtype=np.uint64)
-                    rows.append((len(found), mix(found + place).sum(dtype=np.uint64), mix(found ^ mix(place)).sum(dtype=np.uint64), _order_keys(found)))
+                    rows.append((len(found), mix(found + place).sum(dtype=np.uint64), mix(found ^ mix(place)).sum(dtype=np.uint64), _band_keys(found)))
                 else:
                     rows.append((0, ids[at], np.uint64(0), np.zeros(0, dtype=np.uint64)))
         count, first, second, keys = zip(*rows) if rows else ((), (), (), ())
@@ -78,7 +79,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = np.concatenate([*keys, np.zeros(0, dtype=np.uint64)]).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(count, pa.int64()), pa.array(np.array(first, np.uint64).view(np.int64)), pa.array(np.array(second, np.uint64).view(np.int64)), pa.ListArray.from_arrays(bounds, flat)],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "order_keys"],
+            names=["doc_id", "n_shingles", "set_a", "set_b", "band_keys"],
         )
 
 
@@ -142,11 +143,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Other columns are ignored; an empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = materialize(docs.mapInArrow(_sign, "doc_id long, n_shingles long, set_a long, set_b long, order_keys array<long>"), "signatures")
+    signed = materialize(docs.mapInArrow(_sign, "doc_id long, n_shingles long, set_a long, set_b long, band_keys array<long>"), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
-    classes = materialize(signed.where("doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.min_by("order_keys", "doc_id").alias("order_keys")), "classes")
+    classes = materialize(signed.where("doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.min_by("band_keys", "doc_id").alias("band_keys")), "classes")
 
-    placed = classes.select("class_id", F.explode("order_keys").alias("key"))
+    placed = classes.select("class_id", F.explode("band_keys").alias("key"))
     regions = placed.groupBy("key").agg(F.min("class_id").alias("lowest"), F.max("class_id").alias("highest")).where("lowest < highest")
     ties = placed.join(regions, "key").where("class_id <> lowest").select(F.col("class_id").alias("a"), F.col("lowest").alias("b"))
     members = connected_components(ties).select(F.col("node").alias("class_id"), F.col("component").alias("family"))
@@ -161,6 +162,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = pairs.groupBy("family", "low", "high").applyInArrow(_links, "a long, b long")
 
     found = connected_components(links).select(F.col("node").alias("class_id"), "component")
-    decided = classes.drop("order_keys").join(found, "class_id", "left").select(*same, F.coalesce("component", "class_id").alias("component_id"))
-    return signed.drop("order_keys").join(decided, same, "left").select(
+    decided = classes.drop("band_keys").join(found, "class_id", "left").select(*same, F.coalesce("component", "class_id").alias("component_id"))
+    return signed.drop("band_keys").join(decided, same, "left").select(
         "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
