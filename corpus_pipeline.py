@@ -2,39 +2,68 @@
 
 Each stage takes (spark, docs, base_dir), works on the documents it is given and returns a
 DataFrame, which is written as Parquet and read again for the next stage.
+
+Ids may be missing or repeated.  The stages that reject documents judge every row by itself,
+whatever its id; of copies one row stays, with or without ids.  Mixing repeats rows with the
+same id equally often, and sharding puts them in one shard; in both, a row without an id goes
+by its text instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trajframe.llm import decontamination, mixing, near_duplicates, quality, queries, sharding
 from trajframe.session import materialize
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row as ``doc_id``, and their own id as ``_own_id``.
+
+    Written first, so that a row has the same number whenever it is read.
+    """
+    return materialize(docs.withColumnRenamed("doc_id", "_own_id").withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+
+
+def restore_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo number_rows()."""
+    return rows.drop("doc_id").withColumnRenamed("_own_id", "doc_id").select(columns)
+
+
+def id_or_text(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the id, or a hash of the text for rows without one."""
+    return docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return docs.join(quality.judge(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Rows that pass the quality rules."""
+    rows = number_rows(docs)
+    return restore_ids(rows.join(quality.judge(rows).where("kept").select("doc_id"), "doc_id", "left_semi"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of nearly equal ones."""
-    return docs.join(near_duplicates.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of nearly equal ones: that with the smallest id, and one without an id only if none has one."""
+    rows = number_rows(docs)
+    groups = near_duplicates.near_duplicates(rows).select("doc_id", "component_id").join(rows.select("doc_id", "_own_id"), "doc_id")
+    order = F.struct(F.col("_own_id").isNull(), "_own_id", "doc_id")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.doc_id")
+    return restore_ids(rows.join(first, "doc_id", "left_semi"), docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    return decontamination.drop_contaminated(docs, queries.read(spark, base_dir, "benchmark")).select(docs.columns)
+    """Rows that hold no passage of a benchmark item."""
+    return restore_ids(decontamination.drop_contaminated(number_rows(docs), queries.read(spark, base_dir, "benchmark")), docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents repeated so that small sources get a larger share."""
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs, queries.SOURCE_POWER))
+    return mixing.mix_sources(id_or_text(docs), mixing.tempered_weights(docs, queries.SOURCE_POWER), id_col="_key").drop("_key")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with the shard that each belongs to."""
-    return sharding.place(docs, queries.SHARDS)
+    return sharding.place(id_or_text(docs), queries.SHARDS, id_col="_key").drop("_key")
 
 
 STAGES = [
