@@ -6,12 +6,25 @@ for each document or copy.  Long texts are given as SHA-256 digests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trajframe.llm import common_lines, decontamination, mixing, near_duplicates, quality, repeated_passages, sharding, toxicity
+from trajframe.llm import (
+    byte_pairs,
+    common_lines,
+    decontamination,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    sharding,
+    toxicity,
+    vector_codes,
+)
+from trajframe.session import materialize
 
 SHARDS = [f"shard-{k:04}" for k in range(256)]
 SOURCE_POWER = 0.7
@@ -22,9 +35,12 @@ def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{table}.parquet")
 
 
-def default_ranks_file() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def default_ranks_file(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"the environment variable TOKENIZER_DIR must name the folder of {name}")
+    return os.path.join(folder, name)
 
 
 def repeated_passages_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,3 +88,21 @@ def common_lines_query(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read(spark, base_dir, "documents")
     kept = common_lines.apply_bitmaps(docs, common_lines.common_line_bitmaps(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def byte_pairs_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token ids of every document in a vocabulary of many languages, and the bytes that they stand for."""
+    encoded = byte_pairs.encode(read(spark, base_dir, "documents"), default_ranks_file("byte_bpe_multi_50k.tiktoken"))
+    return encoded.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), byte_pairs.token_digest("tokens").alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("tokens")), 256).alias("decoded_sha256"))
+
+
+def vector_codes_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Short codes of all embeddings, with the error of each and of all that share its label."""
+    vectors = vector_codes.usable(read(spark, base_dir, "embeddings"))
+    books = vector_codes.fit_codebooks(vectors)
+    coded = materialize(vector_codes.assign_codes(vectors, books, keep=("label",)), "codes")
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(vector_codes.codebook_text(books).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
