@@ -44,6 +44,7 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, ranks_file):
             (7, "".join(draw.choice("acgt") for _ in range(800))), (3, "Hello"), (3, "Hello"), (8, "<|endoftext|> \U0001f600 ok")]
     rows += [(100 + k, "".join(draw.choice("abcdeinrst é") for _ in range(200))) for k in range(60)]
     docs = spark.createDataFrame([(*row, "extra") for row in rows], "doc_id long, text string, tokens string")
+    byte_pairs.declare_bytes(spark, ranks_file)
     found = byte_pairs.encode(docs, ranks_file).select("doc_id", "tokens", byte_pairs.decode(F.col("tokens")).alias("bytes")).collect()
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=byte_pairs.read_ranks(ranks_file), special_tokens={})
     assert Counter((r.doc_id, tuple(r.tokens), bytes(r.bytes)) for r in found) == Counter((i, tuple(library.encode_ordinary(t or "")), (t or "").encode()) for i, t in rows)

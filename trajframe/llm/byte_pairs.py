@@ -2,17 +2,13 @@
 
 A text is first divided into pieces (words with the blank before them, numbers, signs,
 white space).  Tokens never reach across pieces, and a piece always gives the same tokens,
-so every distinct piece of the corpus is encoded once:
+so the distinct pieces of a slice of texts are encoded once and its texts are put together
+from them.
 
-1. Documents are gathered in blocks.  A block holds its distinct pieces, and for every
-   document the places of its pieces among them.
-2. The distinct pieces of all blocks are encoded by a fold over ranked merges, written in
-   Spark's higher-order functions.  The ranks stand in the plan as a literal map.
-3. The tokens go back to the blocks that hold the pieces, and a block's documents are put
-   together from them.
-
-The literals are session variables, because Spark takes a map of 50,000 entries from there
-without a parse or a copy for each row.
+Encoding a piece is a fold over ranked merges: it starts as single bytes, and in each step the
+neighbours that form the token of the lowest rank are joined.  All pieces of a slice take
+their steps together.  The ranks are a table that every task gets; its size is that of the
+vocabulary.  Decoding joins the bytes of the tokens, which stand in the plan as a literal.
 """
 
 from __future__ import annotations
@@ -20,6 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -31,17 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from trajframe.llm.wordhash import Words, byte_hashes
-from trajframe.session import materialize
-
-BLOCK_BYTES = 8 << 20
-"""A block takes documents until it holds about this much text; a longer document is its own block."""
-BUCKETS, FACTOR, WIDTH = 1 << 16, 331, 1 << 32
-"""The map of ranks is an array of small maps, chosen by hash, since Spark searches a map from its start."""
 
-WHOLE, PAIRS, SINGLE, BYTES = "byte_pair_whole", "byte_pair_pairs", "byte_pair_single", "byte_pair_bytes"
-"""Session variables: tokens by their bytes, by the two tokens that they consist of, by a single byte, and the bytes of each token."""
-MANY = 32
-"""From so many tokens on, all pairs of a rank are merged in one step."""
+SLICE_CHARACTERS = 2 << 20
+"""Texts are encoded in slices of about this size; a longer text is its own slice."""
+BYTES = "byte_pair_bytes"
+"""Session variable with the bytes of each token: Spark reads an array of this size from there without a copy for each row."""
 LETTER, NUMBER, SPACE, SIGN = range(4)
 ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
 """Letters that form a piece of their own with an apostrophe in front; no two begin with the same letter."""
@@ -102,8 +93,8 @@ def piece_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _block(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Distinct pieces, the place of every piece among them, and the number of pieces of each text."""
+def _distinct_pieces(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct pieces, the place of every piece among them, and how many pieces stand before the end of each text."""
     whole = "".join(texts)
     points, data = _code_points(whole), np.frombuffer(whole.encode(), dtype=np.uint8)
     bounds = np.cumsum([0, *map(len, texts)])
@@ -114,157 +105,126 @@ def _block(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     begin, end = octets[at], octets[np.append(at[1:], len(points))] if len(at) else octets[at]
     none = np.zeros(0, dtype=np.int64)
     _, first, place = np.unique(byte_hashes(Words(0, data, data, none, none, none, none), begin, end), return_index=True, return_inverse=True)
-    return [data[a:b].tobytes() for a, b in zip(begin[first], end[first])], place, np.diff(np.searchsorted(at, bounds))
-
-
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def closed(ids: list, texts: list[str]) -> pa.RecordBatch:
-        pieces, places, counts = _block(texts)
-        # packed: the places are the bulk of what is written and shuffled
-        packed = pa.compress(places.astype(np.uint32), codec="zstd", asbytes=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([ids], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int32())), pa.array([packed], pa.binary()), pa.array([pieces], pa.list_(pa.binary()))],
-            names=["ids", "counts", "places", "pieces"])
-
-    ids, texts, size = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(*batch.columns):
-            text = text.as_py() or ""
-            if texts and size + len(text) > BLOCK_BYTES:
-                yield closed(ids, texts)
-                ids, texts, size = [], [], 0
-            ids.append(doc_id.as_py())
-            texts.append(text)
-            size += len(text)
-    if texts:
-        yield closed(ids, texts)
+    return [data[a:b].tobytes() for a, b in zip(begin[first], end[first])], place, np.searchsorted(at, bounds[1:])
 
 
 # ---------------------------------------------------------------- merges
 
-def _table(rows: DataFrame, key: Column) -> DataFrame:
-    """One array with a small map for each bucket of keys (columns key and token of ``rows``)."""
-    held = rows.groupBy(key.alias("bucket")).agg(F.collect_list(F.struct("key", "token")).alias("held"))
-    every = rows.sparkSession.range(BUCKETS).join(held, F.col("id") == F.col("bucket"), "left")
-    return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "held"))), lambda e: F.map_from_entries(e["held"])))
-
+NO_TOKEN = np.iinfo(np.int64).max
 
-def declare_ranks(spark: SparkSession, ranks: dict[bytes, int]) -> None:
-    """Set the literals that :func:`piece_tokens` and :func:`decode` read."""
-    tokens = spark.createDataFrame([(bytearray(token), rank) for token, rank in ranks.items()], "key binary, token int")
-    splits = [(ranks[token[:at]] * WIDTH + ranks[token[at:]], rank) for token, rank in ranks.items() for at in range(1, len(token)) if token[:at] in ranks and token[at:] in ranks]
-    pairs = spark.createDataFrame(pd.DataFrame(splits, columns=["key", "token"]), "key long, token int")
-    numbers = spark.range(max(ranks.values(), default=0) + 1).join(tokens, F.col("id") == F.col("token"), "left")
-    values = {
-        WHOLE: ("ARRAY<MAP<BINARY, INT>>", _table(tokens, F.pmod(F.hash("key"), F.lit(BUCKETS)))),
-        PAIRS: ("ARRAY<MAP<BIGINT, INT>>", _table(pairs, F.pmod(F.expr(f"key div {WIDTH}") * FACTOR + F.col("key") % WIDTH, F.lit(BUCKETS)))),
-        SINGLE: ("ARRAY<INT>", spark.createDataFrame([([ranks.get(bytes([value])) for value in range(256)],)], "tokens array<int>")),
-        BYTES: ("ARRAY<BINARY>", numbers.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "key"))), lambda e: e["key"]))),
-    }
-    for name, (kind, value) in values.items():
-        spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {kind}")
-        spark.sql(f"SET VARIABLE {name} = (SELECT * FROM {{value}})", value=value)
 
+@dataclass
+class Merges:
+    """Tokens by their bytes, by a single byte, and by the two tokens that they consist of (sorted keys)."""
 
-def _pair(left: Column, right: Column) -> Column:
-    """The token that two neighbours form, which is also its rank; null if they form none."""
-    return F.element_at(F.get(F.expr(PAIRS), F.pmod(left * FACTOR + right, F.lit(BUCKETS))), left.cast("long") * WIDTH + right)
+    whole: dict[bytes, int]
+    single: np.ndarray
+    keys: np.ndarray
+    merged: np.ndarray
 
+    @classmethod
+    def of(cls, ranks: dict[bytes, int]) -> Merges:
+        pairs = sorted((ranks[token[:at]] << 32 | ranks[token[at:]], rank) for token, rank in ranks.items() for at in range(1, len(token)) if token[:at] in ranks and token[at:] in ranks)
+        keys, merged = np.array([*pairs, (NO_TOKEN, NO_TOKEN)], dtype=np.int64).T.copy()
+        return cls(ranks, np.array([ranks[bytes([value])] for value in range(256)]), keys, merged)
 
-def _given(value: Column, body) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+    def pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that two neighbours form, which is also its rank."""
+        keys = left << 32 | right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.merged[at], NO_TOKEN)
 
 
-def _merge_one(tokens: Column, pairs: Column, lowest: Column, at: Column) -> Column:
-    """Merge the pair at a place; only the pairs beside it change."""
-    beyond = F.size(tokens) + 1
-    left = F.when(at > 0, F.array(_pair(F.get(tokens, at - 1), lowest))).otherwise(F.array().cast("array<int>"))
-    return F.struct(
-        F.flatten(F.array(F.slice(tokens, F.lit(1), at), F.array(lowest), F.slice(tokens, at + 3, beyond))).alias("tokens"),
-        F.flatten(F.array(F.slice(pairs, F.lit(1), F.greatest(at - 1, F.lit(0))), left, F.array(_pair(lowest, F.get(tokens, at + 2))), F.slice(pairs, at + 3, beyond))).alias("pairs"))
+def _next_merges(merges: Merges, tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Places of the tokens that merge with the one after them in this step.
 
-
-def _merge_all(tokens: Column, pairs: Column, lowest: Column, places: Column) -> Column:
-    """Merge all pairs of the lowest rank; null if one merge could bring up a lower rank before the next one's turn.
-
-    So a long piece of few different letters takes few steps.
+    In each piece these are the pairs of the lowest rank, from the left and without overlaps.
+    Only the first of them merges if that could bring up a lower rank before the next one's turn.
     """
-    is_hit = lambda at: F.coalesce(F.get(pairs, at) == lowest, F.lit(False))
-    begins, ends = F.filter(places, lambda at: ~is_hit(at - 1)), F.filter(places, lambda at: ~is_hit(at + 1))
-    # of overlapping pairs every second one is merged
-    merged = F.flatten(F.zip_with(begins, ends, lambda a, b: F.sequence(a, b, F.lit(2))))
-    sooner = lambda a, b: F.coalesce(_pair(a, b) < lowest, F.lit(False))
-    disturbed = sooner(lowest, lowest) | F.exists(merged, lambda at: sooner(F.get(tokens, at - 1), lowest) | sooner(lowest, F.get(tokens, at + 2)))
-    stay = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), F.transform(merged, lambda at: at + 1))
-    after = _given(stay, lambda stay: F.transform(stay, lambda at, k: F.when(F.coalesce(F.get(stay, k + 1), F.size(tokens)) == at + 2, lowest).otherwise(F.get(tokens, at))))
-    return F.when(~disturbed, _given(after, _state))
-
-
-def _state(tokens: Column) -> Column:
-    """Tokens, and for each the token that it would form with the next one."""
-    return F.struct(tokens.alias("tokens"), F.transform(tokens, lambda token, at: _pair(token, F.get(tokens, at + 1))).alias("pairs"))
-
-
-def piece_tokens(piece: Column) -> Column:
-    """Token ids of a piece of bytes: a fold that merges the pair of the lowest rank, the first one on ties."""
-    def step(now: Column, _: Column) -> Column:
-        tokens, pairs = now["tokens"], now["pairs"]
-
-        def merge(lowest: Column) -> Column:
-            first = (F.array_position(pairs, lowest) - 1).cast("int")
-            one = _given(first, lambda at: _merge_one(tokens, pairs, lowest, at))
-            hits = F.filter(F.transform(pairs, lambda rank, at: F.when(rank == lowest, at)), lambda at: at.isNotNull())
-            return F.when(F.size(tokens) < MANY, one).otherwise(F.coalesce(_given(hits, lambda places: _merge_all(tokens, pairs, lowest, places)), one))
-
-        return _given(F.array_min(pairs), lambda lowest: F.when(lowest.isNull(), now).otherwise(merge(lowest)))
-
-    letters = F.split(F.decode(piece, "ISO-8859-1"), "")
-    single = F.transform(letters, lambda letter: F.get(F.expr(SINGLE), F.ascii(letter)))
-    merged = F.aggregate(F.sequence(F.lit(1), F.octet_length(piece)), _given(single, _state), step, lambda last: last["tokens"])
-    whole = F.element_at(F.get(F.expr(WHOLE), F.pmod(F.hash(piece), F.lit(BUCKETS))), piece)
+    ranks = np.append(np.where(owner[1:] == owner[:-1], merges.pair(tokens[:-1], tokens[1:]), NO_TOKEN), NO_TOKEN)
+    begins = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+    lowest = np.repeat(np.minimum.reduceat(ranks, begins), np.diff(np.append(begins, len(owner))))
+    hits = np.flatnonzero((ranks == lowest) & (ranks != NO_TOKEN))
+    if not len(hits):
+        return hits
+    opens = np.append(True, np.diff(hits) > 1)
+    hits = hits[(hits - hits[np.maximum.accumulate(np.where(opens, np.arange(len(hits)), 0))]) % 2 == 0]
+    first = np.append(True, owner[hits[1:]] != owner[hits[:-1]])
+    several = np.flatnonzero(~first | np.append(~first[1:], False))
+    at, rank = hits[several], ranks[hits[several]]
+    # neighbours of other pieces make this stricter than needed, not wrong
+    before, after = tokens[np.maximum(at - 1, 0)], tokens[np.minimum(at + 2, len(tokens) - 1)]
+    sooner = (merges.pair(before, rank) < rank) | (merges.pair(rank, after) < rank) | (merges.pair(rank, rank) < rank)
+    return hits[first | ~np.isin(owner[hits], owner[at[sooner]])]
+
+
+def encode_pieces(merges: Merges, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of all pieces one after another, and the number of tokens of each."""
+    whole = np.array([merges.whole.get(piece, -1) for piece in pieces], dtype=np.int64)
     # a piece that is a token stays whole, even where merges don't lead there
-    return _given(whole, lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(merged))
+    apart = np.flatnonzero(whole < 0)
+    tokens = merges.single[np.frombuffer(b"".join(pieces[at] for at in apart), dtype=np.uint8)]
+    owner = np.repeat(apart, [len(pieces[at]) for at in apart])
+    done = [(whole[whole >= 0], np.flatnonzero(whole >= 0))]
+    while len(tokens):
+        at = _next_merges(merges, tokens, owner)
+        going = np.zeros(len(pieces), dtype=bool)
+        going[owner[at]] = True
+        tokens[at] = merges.pair(tokens[at], tokens[np.minimum(at + 1, len(tokens) - 1)])
+        left = np.ones(len(tokens), dtype=bool)
+        left[at + 1] = False
+        active = going[owner]
+        done.append((tokens[~active], owner[~active]))
+        tokens, owner = tokens[left & active], owner[left & active]
+    tokens, owner = (np.concatenate(parts) for parts in zip(*done))
+    return tokens[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(pieces))
 
 
-def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of blocks (ids, counts, places, tokens) with their token ids."""
-    for batch in batches:
-        for ids, counts, packed, tokens in zip(*batch.columns):
-            counts, rows = counts.values.to_numpy(), tokens.values
-            order = np.argsort(rows.field("place").to_numpy())
-            lists = rows.field("tokens")
-            begins, sizes = lists.offsets.to_numpy()[:-1][order], lists.value_lengths().to_numpy()[order]
-            places = np.frombuffer(pa.decompress(packed.as_py(), 4 * int(counts.sum()), codec="zstd"), dtype=np.uint32)
-            begins, sizes = begins[places].astype(np.int64), sizes[places]
-            ends = np.cumsum(np.append(0, sizes))
-            taken = np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])
-            bounds = ends[np.cumsum(np.append(0, counts))]
-            yield pa.RecordBatch.from_arrays([ids.values, pa.ListArray.from_arrays(bounds.astype(np.int32), lists.values.take(pa.array(taken)))], names=["doc_id", "tokens"])
+# ---------------------------------------------------------------- texts
 
+def _encode_texts(merges: Merges, texts: list[str]) -> pa.ListArray:
+    pieces, places, ends = _distinct_pieces(texts)
+    tokens, sizes = encode_pieces(merges, pieces)
+    begins, taken = (np.cumsum(sizes) - sizes)[places], sizes[places]
+    bounds = np.cumsum(np.append(0, taken))
+    flat = tokens[np.repeat(begins - bounds[:-1], taken) + np.arange(bounds[-1])]
+    return pa.ListArray.from_arrays(np.append(0, bounds[ends]).astype(np.int32), flat.astype(np.int32))
 
-# ---------------------------------------------------------------- texts
 
 def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every document: doc_id, tokens.
 
     A null or empty text has no tokens.  Repeated rows and rows without an id are encoded
     each; other columns are ignored.  Special tokens aren't known: their strings are text.
+    Only the driver reads ``ranks_file``.
     """
-    declare_ranks(docs.sparkSession, read_ranks(ranks_file))
-    texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
-    gathered = texts.mapInArrow(_gather, "ids array<long>, counts array<int>, places binary, pieces array<binary>")
-    blocks = materialize(gathered.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    held = blocks.select("block", F.posexplode("pieces").alias("place", "piece"))
-    known = held.select("piece").distinct().withColumn("tokens", piece_tokens(F.col("piece")))
-    back = held.join(known, "piece").groupBy("block").agg(F.collect_list(F.struct("place", "tokens")).alias("tokens"))
-    none = F.array().cast("array<struct<place:int,tokens:array<int>>>")
-    whole = blocks.drop("pieces").join(back, "block", "left").select("ids", "counts", "places", F.coalesce("tokens", none).alias("tokens"))
-    return whole.mapInArrow(_put_together, "doc_id long, tokens array<int>")
+    shared = docs.sparkSession.sparkContext.broadcast(Merges.of(read_ranks(ranks_file)))
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, first, size = [], 0, 0
+            for row, text in enumerate(batch.column(1), 1):
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
+                if size >= SLICE_CHARACTERS or row == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, row - first), _encode_texts(shared.value, texts)], names=["doc_id", "tokens"])
+                    texts, first, size = [], row, 0
+
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(follow, "doc_id long, tokens array<int>")
+
+
+def declare_bytes(spark: SparkSession, ranks_file: str) -> None:
+    """Set the literal that :func:`decode` reads."""
+    ranks = read_ranks(ranks_file)
+    table = spark.createDataFrame([(rank, bytearray(token)) for token, rank in ranks.items()], "rank int, token binary")
+    numbers = spark.range(max(ranks.values()) + 1).join(table, F.col("id") == F.col("rank"), "left")
+    tokens = numbers.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "token"))), lambda e: e["token"]))
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {BYTES} ARRAY<BINARY>")
+    spark.sql(f"SET VARIABLE {BYTES} = (SELECT * FROM {{tokens}})", tokens=tokens)
 
 
 def decode(tokens: Column) -> Column:
-    """The bytes of token ids, joined in order; needs :func:`declare_ranks`, which :func:`encode` calls."""
+    """The bytes of token ids, joined in order, by the vocabulary last given to :func:`declare_bytes`."""
     return F.array_join(F.transform(tokens, lambda token: F.get(F.expr(BYTES), token).cast("string")), "").cast("binary")
 
 

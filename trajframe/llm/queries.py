@@ -92,7 +92,9 @@ def common_lines_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def byte_pairs_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document in a vocabulary of many languages, and the bytes that they stand for."""
-    encoded = byte_pairs.encode(read(spark, base_dir, "documents"), default_ranks_file("byte_bpe_multi_50k.tiktoken"))
+    ranks_file = default_ranks_file("byte_bpe_multi_50k.tiktoken")
+    byte_pairs.declare_bytes(spark, ranks_file)
+    encoded = byte_pairs.encode(read(spark, base_dir, "documents"), ranks_file)
     return encoded.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"), byte_pairs.token_digest("tokens").alias("ids_sha256"),
         F.sha2(byte_pairs.decode(F.col("tokens")), 256).alias("decoded_sha256"))
