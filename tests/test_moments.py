@@ -71,6 +71,16 @@ def test_frame_summary_laws_on_odd_rows(spark):
     assert nan_frame["som"] == 33.0
 
 
+def test_frame_summary_gives_the_total_mass_as_the_mass_query_does(spark):
+    # made-up masses: one frame with an infinite one, one with NaN
+    rows = [(1, frame, atom, 1, 1.0, 2.0, 3.0, 0.0, mass) for frame, masses in enumerate([(1.0, math.inf), (1.0, math.nan), (2.0, 3.0)]) for atom, mass in enumerate(masses)]
+    atoms = golden_atoms(spark, rows)
+    summary = {r.frame_no: r for r in moments.frame_summary(atoms).collect()}
+    masses = {r.frame_no: r[2] for r in moments.som(atoms).collect()}
+    assert summary[0].som == masses[0] == math.inf and math.isnan(summary[1].som) and math.isnan(masses[1]) and summary[2].som == 5.0
+    assert summary[0].com_x is None and summary[1].moi_x is None
+
+
 def test_translation_invariance(spark):
     from pyspark.sql import functions as F
 
