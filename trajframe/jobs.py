@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajframe.functions import finite_or_null
-from trajframe.operators import moments, motion, pairs, quality, selection, series
+from trajframe.operators import moments, motion, neighbours, pairs, quality, selection, series
 from trajframe.operators.selection import Selection
 from trajframe.plans import requests, store
 from trajframe.plans.requests import Request
@@ -223,6 +223,29 @@ def approx_sdh_fixed_width_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.approx_sdh_fixed_width(read_atoms(spark, base_dir), BIN_WIDTH)
 
 
+# ---------------------------------------------------------------- atoms near each other
+
+CLUSTER_DISTANCE = 2.0
+N_NEIGHBOURS = 6
+CONTACT_DISTANCE = 2.5
+CONTACT_GAP = 1
+
+
+def atom_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected groups of atoms in every frame."""
+    return neighbours.atom_clusters(read_atoms(spark, base_dir), CLUSTER_DISTANCE)
+
+
+def nearest_atoms_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest neighbours of every atom in every frame."""
+    return neighbours.nearest_atoms(read_atoms(spark, base_dir), N_NEIGHBOURS)
+
+
+def contact_lifetimes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All contacts between two atoms of a run; one missing frame doesn't end a contact."""
+    return neighbours.contact_lifetimes(read_atoms(spark, base_dir), read_table(spark, base_dir, "sim_runs"), CONTACT_DISTANCE, CONTACT_GAP)
+
+
 # ---------------------------------------------------------------- raw text, staging, export
 
 def _lines_and_chunks(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
