@@ -68,11 +68,18 @@ def test_clusters_equal_the_plain_version(spark, small_dir, r):
     assert found == {frame: plain_clusters(places, r) for frame, places in frames.items()}
 
 
-def test_long_chains_of_many_graphs(spark):
+@pytest.mark.parametrize("links_at_once", [1 << 20, 50])
+def test_long_chains_of_many_graphs(spark, links_at_once):
     # made-up graphs: chains of different lengths with shuffled names, and a star
     rows = [(g, (k * 7919) % 10007, ((k + 1) * 7919) % 10007) for g, n in ((1, 3), (2, 700)) for k in range(n)] + [(3, 5, k) for k in range(5, 400)]
+    links = spark.createDataFrame(rows, "g int, a long, b long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    try:
+        labels = component_labels(links, ["g"], links_at_once).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     found = defaultdict(set)
-    for r in component_labels(spark.createDataFrame(rows, "g int, a long, b long"), ["g"]).collect():
+    for r in labels:
         found[r.g, r.component].add(r.node)
     expected = defaultdict(set)
     for g, a, b in rows:

@@ -65,7 +65,8 @@ def atom_clusters(atoms: DataFrame, r: float) -> DataFrame:
     nothing; atoms without finite coordinates are clusters of their own.
     """
     r = F.lit(_check_distance(r))
-    points = atoms.where(is_finite("x") & is_finite("y") & is_finite("z")).select(*FRAME_KEY, "atom_id", "x", "y", "z").distinct()
+    # sorted into cubes twice: written once
+    points = materialize(atoms.where(is_finite("x") & is_finite("y") & is_finite("z")).select(*FRAME_KEY, "atom_id", "x", "y", "z").distinct(), "points")
     links = near_pairs(points, points, r).where("atom_id < other_id").select(*FRAME_KEY, F.col("atom_id").alias("a"), F.col("other_id").alias("b"))
     labels = component_labels(links, FRAME_KEY).withColumnRenamed("node", "atom_id")
     every = atoms.select(*FRAME_KEY, "atom_id").distinct()
