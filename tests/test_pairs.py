@@ -231,3 +231,24 @@ def test_small_rings_meet_in_full(spark, block):
     exact = sorted(map(tuple, pairs.sdh_fixed_width(atoms, 1.5).collect()))
     assert sorted(map(tuple, pairs.approx_sdh_fixed_width(atoms, 1.5, block_size=block).collect())) == exact
     assert {r.run_id: r.n_pairs for r in pairs.approx_pair_distance_quantiles(atoms, block_size=block).collect()}[4] == 1
+
+
+def test_pair_join_hashes_only_measured_partitions(spark, small_dir):
+    """A large partition is sorted, which can spill; a hash table can't."""
+    def joins():
+        counted = jobs.sdh_fixed_width_job(spark, small_dir)
+        counted.collect()
+        plan = counted._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        return "ShuffledHashJoin" in plan, "SortMergeJoin" in plan
+
+    setting = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+    before = spark.conf.get(setting)
+    # no broadcast, which this small table would allow
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert joins() == (True, False)
+        spark.conf.set(setting, "0")
+        assert joins() == (False, True)
+    finally:
+        spark.conf.set(setting, before)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -41,10 +41,6 @@ from trajframe.sources.tables import FRAME_KEY
 
 BLOCK_SIZE = 1024
 
-# Tiles hold at most BLOCK_SIZE points per side, so a hashed build side per tile is
-# bounded; a shuffled hash join skips sorting the replicated points.
-PAIR_JOIN_HINT = "shuffle_hash"
-
 HIST_SCHEMA = "array<struct<bin:int,bin_lo:double,bin_hi:double,pair_count:bigint>>"
 
 
@@ -114,7 +110,7 @@ def self_pairs(points: DataFrame, keys: Sequence[str] = FRAME_KEY, extra: Sequen
     for c in ident:
         same_values = same_values & (F.col(f"{c}_a") == F.col(f"{c}_b"))
     once = (F.col("_i") < F.col("_j")) | (ha < hb) | ((ha == hb) & (values_a <= values_b))
-    joined = left.join(right.hint(PAIR_JOIN_HINT), [*keys, "_i", "_j"]).where(once)
+    joined = left.join(right, [*keys, "_i", "_j"]).where(once)
     d = distance(F.col("x_a"), F.col("y_a"), F.col("z_a"), F.col("x_b"), F.col("y_b"), F.col("z_b"))
     same = (ha == hb) & same_values
     wa, wb = F.col("_wa"), F.col("_wb")
@@ -145,7 +141,7 @@ def cross_pairs(left_points: DataFrame, right_points: DataFrame, keys: Sequence[
     right = join_frame_values(rb, r_nb, keys, ident).select(
         *keys, F.explode(F.sequence(F.lit(0), F.col("_nb_other") - 1)).alias("_i"), F.col("_blk").alias("_j"),
         F.col("x").alias("_xb"), F.col("y").alias("_yb"), F.col("z").alias("_zb"), F.col("w").alias("_wb"))
-    joined = left.join(right.hint(PAIR_JOIN_HINT), [*keys, "_i", "_j"])
+    joined = left.join(right, [*keys, "_i", "_j"])
     d = distance(F.col("_xa"), F.col("_ya"), F.col("_za"), F.col("_xb"), F.col("_yb"), F.col("_zb"))
     return joined.select(*keys, d.alias("d"), (F.col("_wa") * F.col("_wb")).alias("w")).where(is_finite("d"))
 
@@ -480,7 +476,7 @@ def sampled_pairs(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, block_size:
                          *[F.col(c).alias(f"{c}_b") for c in [*ident, "_h"]])
     values_a, values_b = (F.struct(*[F.col(f"{c}_{side}") for c in ident]) for side in "ab")
     once = (F.col("_step") > 0) | (F.col("_h_a") < F.col("_h_b")) | ((F.col("_h_a") == F.col("_h_b")) & (values_a < values_b))
-    joined = left.join(right.hint(PAIR_JOIN_HINT), [*keys, "_blk", "_step"]).where(once)
+    joined = left.join(right, [*keys, "_blk", "_step"]).where(once)
     d = distance(F.col("x_a"), F.col("y_a"), F.col("z_a"), F.col("x_b"), F.col("y_b"), F.col("z_b"))
     return joined.select(*keys, "n_pairs", d.alias("d")).where(is_finite("d"))
 

@@ -17,6 +17,8 @@ from contextvars import ContextVar
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+HASH_JOIN_PARTITION = "64m"
+"""Joins hash one side instead of sorting both only where each of its measured partitions is smaller than this."""
 
 _written: list[str] = []
 """Tables that materialize() has written in this process and that no block of temporary_tables() deletes."""
@@ -38,6 +40,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", HASH_JOIN_PARTITION)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
