@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajframe.functions import finite_or_null
-from trajframe.operators import moments, motion, neighbours, pairs, quality, selection, series
+from trajframe.operators import moments, motion, neighbours, pairs, quality, selection, series, spectra
 from trajframe.operators.selection import Selection
 from trajframe.plans import requests, store
 from trajframe.plans.requests import Request
@@ -246,6 +246,24 @@ def contact_lifetimes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return neighbours.contact_lifetimes(read_atoms(spark, base_dir), read_table(spark, base_dir, "sim_runs"), CONTACT_DISTANCE, CONTACT_GAP)
 
 
+# ---------------------------------------------------------------- spectra
+
+SCATTERING_LENGTH = 20.0
+SCATTERING_ORDER = 3
+ELECTRONS = {1: 1.0, 6: 6.0, 7: 7.0, 8: 8.0, 15: 15.0, 16: 16.0}
+"""Weight of each atom type for X-rays: atoms scatter them by their number of electrons."""
+
+
+def structure_factor_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scattering intensity of every run by wave vector, for X-rays."""
+    return spectra.structure_factor(read_atoms(spark, base_dir), SCATTERING_LENGTH, SCATTERING_ORDER, ELECTRONS)
+
+
+def dipole_autocorrelation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How fast every run's dipole moment forgets its direction."""
+    return spectra.dipole_autocorrelation(read_atoms(spark, base_dir), read_table(spark, base_dir, "sim_runs"))
+
+
 # ---------------------------------------------------------------- raw text, staging, export
 
 def _lines_and_chunks(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
