@@ -11,10 +11,10 @@ document that tells which lines stay; texts are only touched when it is applied.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trajframe.llm.text import WHITE_SPACE, ascii_lower
+from trajframe.llm.text import WHITE_SPACE, ascii_lower, computed_once
 from trajframe.session import materialize
 
 MIN_DOCUMENTS = 10
@@ -29,7 +29,8 @@ def _lines(text: Column) -> Column:
 def keyed_lines(docs: DataFrame, min_characters: int) -> DataFrame:
     """Every line with a key of the given length: doc_id, position, and 128 bits of hash."""
     lines = docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("position", "line"))
-    keys = lines.select("doc_id", "position", ascii_lower(F.btrim("line", F.lit(WHITE_SPACE))).alias("key")).where(F.char_length("key") >= min_characters)
+    trimmed = computed_once(lines, "trimmed", F.btrim("line", F.lit(WHITE_SPACE))).where(F.char_length("trimmed") >= min_characters)
+    keys = computed_once(trimmed, "key", ascii_lower(F.col("trimmed")))
     return keys.select("doc_id", "position", F.xxhash64("key").alias("key_a"), F.xxhash64(F.lit(1), "key").alias("key_b"))
 
 
@@ -43,8 +44,9 @@ def common_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     lines = keyed_lines(docs, min_characters)
-    placed = lines.repartitionByRange(*KEY, "doc_id").sortWithinPartitions(*KEY, "doc_id", "position")
-    firsts = placed.groupBy(*KEY, "doc_id").agg(F.min("position").alias("first_position"))
+    # the ranges keep a document's lines of one key together, so the window only sorts them by position and streams
+    in_document = Window.partitionBy(*KEY, "doc_id").orderBy("position")
+    firsts = lines.repartitionByRange(*KEY, "doc_id").withColumn("occurrence", F.row_number().over(in_document)).where("occurrence = 1")
     common = materialize(firsts.groupBy(*KEY).count().where(F.col("count") >= min_documents).select(*KEY), "common-lines")
 
     dropped = lines.join(common, KEY).select("doc_id", "position").distinct()
