@@ -75,7 +75,7 @@ def test_severity_on_held_out_texts(spark):
     text = lambda bad: " ".join([rng.choice(plain) for _ in range(80)] + ["grumz" + rng.choice(plain)[:3] for _ in range(bad)])
     rows = [(k, text((k % 4 == 0) * (1 + k % 5)), int(k % 4 == 0)) for k in range(1600)]
     docs = spark.createDataFrame([(*r, "clash") for r in rows] + [(9999, None, 0, None)], "doc_id long, text string, grade int, toxic string")
-    model = toxicity.fit_severity(docs.drop("grade"), docs.where("doc_id < 1200").select("doc_id", "grade"))
+    model = toxicity.fit_severity(docs, docs.where("doc_id < 1200").select("doc_id", "grade"))
     scored = {r.doc_id: r for r in toxicity.score_severity(docs, model).collect()}
     held_out = rows[1200:]
     assert sum(scored[doc].toxic == bool(grade) for doc, _, grade in held_out) > 0.98 * len(held_out)

@@ -55,8 +55,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     # written first: Spark then knows the size, and sends the table to all executors only if it is small
     rates = materialize(source_rates(docs, weights, epochs, source_col, text_col).select(F.col("source").alias("_rate_source"), steps("rate").alias("_steps")), "rates")
     drawn = F.call_function("shiftrightunsigned", F.xxhash64(F.lit(seed), docs[id_col]), F.lit(11)) / F.lit(2.0**53)
-    counted = docs.join(rates, docs[source_col].eqNullSafe(rates["_rate_source"]))
-    copies = F.size(F.filter("_steps", lambda step: step <= drawn))
-    repeated = counted.where(copies > 0).select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), copies)).alias("_copy"))
-    place = F.xxhash64(F.lit(seed + 1), id_col, "_copy")
-    return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_copy", "_place")
+    # the documents' own columns travel as one, so that none can clash with those added here
+    rows = docs.select(F.struct("*").alias("document"), docs[source_col].alias("source"), docs[id_col].alias("id"), drawn.alias("drawn"))
+    counted = rows.join(rates, rows["source"].eqNullSafe(rates["_rate_source"]))
+    copies = F.size(F.filter("_steps", lambda step: step <= F.col("drawn")))
+    repeated = counted.where(copies > 0).select("document", "id", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+    placed = repeated.select("document", F.xxhash64(F.lit(seed + 1), "id", "copy").alias("place"))
+    return placed.repartition("place").sortWithinPartitions("place").select("document.*")

@@ -101,8 +101,8 @@ def fit_severity(docs: DataFrame, grades: DataFrame, max_documents: int = SAMPLE
     graded = grades.where("doc_id IS NOT NULL AND grade IS NOT NULL").select(F.col("doc_id").alias("_id"), F.col("grade").cast("int").alias("grade"))
     # the sample has a fixed size, so it can go to every executor
     sample = F.broadcast(graded.orderBy(F.xxhash64("_id"), "_id").limit(max_documents))
-    texts = docs.join(sample, docs[id_col] == F.col("_id")).groupBy(text_col).agg(F.max("grade").alias("grade"))
-    rows = texts.select("grade", text_col).mapInArrow(_hashed, "grade int, places array<int>").toArrow()
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(sample, "_id").groupBy("text").agg(F.max("grade").alias("grade"))
+    rows = texts.select("grade", "text").mapInArrow(_hashed, "grade int, places array<int>").toArrow()
     places = rows.column("places").combine_chunks()
     sizes = places.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     text, place = np.repeat(np.arange(len(sizes)), sizes), places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
