@@ -18,22 +18,31 @@ from trajframe.llm import decontamination, mixing, near_duplicates, quality, que
 from trajframe.session import materialize
 
 
+def spare_name(columns: list[str], name: str) -> str:
+    """A name that none of the columns has."""
+    taken = {column.lower() for column in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def number_rows(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row as ``doc_id``, and their own id as ``_own_id``.
+    """The documents with a number for each row as ``doc_id``, and their own id under a spare name.
 
     Written first, so that a row has the same number whenever it is read.
     """
-    return materialize(docs.withColumnRenamed("doc_id", "_own_id").withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+    return materialize(docs.withColumnRenamed("doc_id", spare_name(docs.columns, "own_id")).withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
 
 
 def restore_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Undo number_rows()."""
-    return rows.drop("doc_id").withColumnRenamed("_own_id", "doc_id").select(columns)
+    return rows.drop("doc_id").withColumnRenamed(spare_name(columns, "own_id"), "doc_id").select(columns)
 
 
-def id_or_text(docs: DataFrame) -> DataFrame:
-    """Add ``_key``: the id, or a hash of the text for rows without one."""
-    return docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+def id_or_text(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a column, and tell its name: the id, or a hash of the text for rows without one."""
+    key = spare_name(docs.columns, "key")
+    return docs.withColumn(key, F.coalesce("doc_id", F.xxhash64("text"))), key
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -45,8 +54,9 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One row of each group of nearly equal ones: that with the smallest id, and one without an id only if none has one."""
     rows = number_rows(docs)
-    groups = near_duplicates.near_duplicates(rows).select("doc_id", "component_id").join(rows.select("doc_id", "_own_id"), "doc_id")
-    order = F.struct(F.col("_own_id").isNull(), "_own_id", "doc_id")
+    own_id = spare_name(docs.columns, "own_id")
+    groups = near_duplicates.near_duplicates(rows).select("doc_id", "component_id").join(rows.select("doc_id", own_id), "doc_id")
+    order = F.struct(F.col(own_id).isNull(), own_id, "doc_id")
     first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.doc_id")
     return restore_ids(rows.join(first, "doc_id", "left_semi"), docs.columns)
 
@@ -58,12 +68,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents repeated so that small sources get a larger share."""
-    return mixing.mix_sources(id_or_text(docs), mixing.tempered_weights(docs, queries.SOURCE_POWER), id_col="_key").drop("_key")
+    keyed, key = id_or_text(docs)
+    return mixing.mix_sources(keyed, mixing.tempered_weights(docs, queries.SOURCE_POWER), id_col=key).drop(key)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with the shard that each belongs to."""
-    return sharding.place(id_or_text(docs), queries.SHARDS, id_col="_key").drop("_key")
+    keyed, key = id_or_text(docs)
+    return sharding.place(keyed, queries.SHARDS, id_col=key).drop(key)
 
 
 STAGES = [
