@@ -58,11 +58,11 @@ ODD_FRAME = [(1, 1, a, 1, *p, 0.0, 1.0) for a, p in [
     (6, (10.5, 0.0, 0.0)), (7, (20.0, 2.0, 0.0)), (8, (-2.0, 0.0, 0.0)), (9, (1e7, 1e7, 0.0)), (10, (math.nan, 0.0, 0.0)), (11, (0.0, math.inf, 0.0)), (12, (1e7, 1e7, 2.0))]]
 
 
-@pytest.mark.parametrize("r", [0.5, 2.0, 30.0])
-def test_clusters_equal_the_plain_version(spark, small_dir, r):
+@pytest.mark.parametrize("r, atoms_in_task", [(0.5, 1 << 16), (2.0, 1 << 16), (30.0, 1 << 16), (2.0, 20)])
+def test_clusters_equal_the_plain_version(spark, small_dir, r, atoms_in_task):
     atoms = read_atoms(spark, small_dir).union(golden_atoms(spark, [(99, *row[1:]) for row in ODD_FRAME]))
     found = defaultdict(dict)
-    for row in neighbours.atom_clusters(atoms, r).collect():
+    for row in neighbours.atom_clusters(atoms, r, atoms_in_task).collect():
         found[row.run_id, row.frame_no][row.cluster_id] = row.n_atoms
     frames = positions_by_frame(atoms.collect())
     assert found == {frame: plain_clusters(places, r) for frame, places in frames.items()}

@@ -20,7 +20,7 @@ from trajframe.session import materialize
 LINKS_AT_ONCE = 1 << 20
 
 
-def _roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest node that links (a, b) between nodes 0, 1, ... connect each one with."""
     root = np.arange(nodes)
     while len(a):
@@ -42,7 +42,7 @@ def _tie(links: pa.Table) -> pa.Table:
     number = np.empty(len(order), dtype=np.int64)
     number[order] = np.cumsum(first) - 1
     *keys, node = (column[first] for column in in_order)
-    return pa.table([*keys, node, node[_roots(len(node), number[: len(a)], number[len(a) :])]], names=[*links.column_names[:-2], "node", "root"])
+    return pa.table([*keys, node, node[roots(len(node), number[: len(a)], number[len(a) :])]], names=[*links.column_names[:-2], "node", "root"])
 
 
 def component_labels(links: DataFrame, keys: Sequence[str], links_at_once: int = LINKS_AT_ONCE) -> DataFrame:

@@ -6,22 +6,29 @@ Every atom lies in one cube and looks into the up to eight that its surroundings
 is an equi-join on frame and cube.  The work grows with the number of near pairs, not with the
 square of a frame's atoms, and a large frame spreads over as many join keys as it has cubes.
 
+Most frames are small enough for one task.  Their atoms are shuffled once, whole frames together,
+and compared there, cube by cube in the same way; only larger frames go through joins.
+
 Distances are exact; cubes only choose what is compared.  Coordinates may be up to 10 ** 12
 times the distance asked for.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajframe.functions import distance, is_finite
-from trajframe.operators.components import component_labels
+from trajframe.operators.components import component_labels, roots
 from trajframe.operators.frames import join_frame_values
 from trajframe.operators.motion import atom_positions
+from trajframe.operators.portions import map_portions, part_by_size, starts
 from trajframe.operators.quality import previous_value
 from trajframe.session import materialize
 from trajframe.sources.tables import FRAME_KEY
@@ -31,6 +38,10 @@ CELL_WIDTH = 2.01
 MARGIN = 1.001
 """How much further than asked an atom looks for cubes, so that rounding never hides one."""
 
+ATOMS_IN_TASK = 1 << 16
+"""Frames of more rows are spread over many tasks."""
+PAIRS_AT_ONCE = 1 << 20
+
 
 def _check_distance(r: float) -> float:
     if r is None or not 0 < float(r) < math.inf:
@@ -56,15 +67,103 @@ def near_pairs(seekers: DataFrame, points: DataFrame, r: Column, keys: Sequence[
     return met.select(*keys, "atom_id", "other_id", d.alias("d"), "_r").where(F.col("d") <= F.col("_r")).drop("_r")
 
 
+def _cell_name(frame: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of frame and cube."""
+    name = frame.astype(np.uint64)
+    for column in cells:
+        name = (name ^ (name >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + column.view(np.uint64)
+    return (name ^ (name >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+
+
+def pairs_in_frames(frame: np.ndarray, places: np.ndarray, r: np.ndarray, seekers: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows of one frame at most ``r`` apart, some at a time: row, other row, distance.
+
+    ``frame`` numbers the frames, ``places`` has the rows x, y and z, all finite, and ``r`` is the same
+    for all rows of a frame.  Each pair comes once; with ``seekers`` (row numbers) it comes for
+    each of its rows that is a seeker.
+    """
+    with np.errstate(over="ignore"):
+        cells = np.clip(np.floor(places / (r * MARGIN)), -(2.0**62), 2.0**62).astype(np.int64)
+    names = _cell_name(frame, cells)
+    order = np.argsort(names)
+    known, first, count = np.unique(names[order], return_index=True, return_counts=True)
+    asking = np.arange(len(frame)) if seekers is None else seekers
+    for step in itertools.product((-1, 0, 1), repeat=3):
+        if seekers is None and step < (0, 0, 0):
+            continue
+        wanted = cells[:, asking] + np.array(step)[:, None]
+        name = _cell_name(frame[asking], wanted)
+        at = np.minimum(np.searchsorted(known, name), len(known) - 1)
+        found = np.flatnonzero(known[at] == name)
+        at, ends = at[found], np.cumsum(count[at[found]])
+        low = 0
+        while low < len(found):
+            before = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, before + PAIRS_AT_ONCE, "right")))
+            n = count[at[low:high]]
+            which = np.repeat(np.arange(low, high), n)
+            b = order[first[at[which]] + np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)]
+            a = asking[found[which]]
+            # names may be shared by different cubes
+            kept = (frame[a] == frame[b]) & (cells[:, b] == wanted[:, found[which]]).all(axis=0)
+            if seekers is not None:
+                kept &= a != b
+            elif step == (0, 0, 0):
+                kept &= a < b
+            a, b = a[kept], b[kept]
+            with np.errstate(over="ignore"):
+                x, y, z = places[:, a] - places[:, b]
+                d = np.sqrt(x * x + y * y + z * z)
+            near = d <= r[a]
+            if near.any():
+                yield a[near], b[near], d[near]
+            low = high
+
+
+def _columns(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Run, frame number, atom, number of the frame and places of rows sorted by frame."""
+    run, frame_no, atom = (table[c].to_numpy() for c in (*FRAME_KEY, "atom_id"))
+    return run, frame_no, atom, np.cumsum(starts(run, frame_no)), np.array([table[a].to_numpy() for a in "xyz"])
+
+
 # ---------------------------------------------------------------- clusters
 
-def atom_clusters(atoms: DataFrame, r: float) -> DataFrame:
+def _clusters(r: float, table: pa.Table) -> Iterator[pa.Table]:
+    run, frame_no, atom, frame, places = _columns(table)
+    first = starts(frame, atom)
+    node = np.cumsum(first) - 1
+    root = np.arange(first.sum())
+    finite = np.flatnonzero(np.isfinite(places).all(axis=0))
+    for a, b, _ in pairs_in_frames(frame[finite], places[:, finite], np.full(len(finite), r)):
+        a, b = root[node[finite[a]]], root[node[finite[b]]]
+        root = roots(len(root), a, b)[root]
+    cluster, n_atoms = np.unique(root, return_counts=True)
+    at = np.flatnonzero(first)[cluster]
+    yield pa.table({"run_id": run[at], "frame_no": frame_no[at], "cluster_id": atom[at], "n_atoms": n_atoms})
+
+
+def atom_clusters(atoms: DataFrame, r: float, atoms_in_task: int = ATOMS_IN_TASK) -> DataFrame:
     """Connected groups of atoms in each frame: run_id, frame_no, cluster_id (smallest atom_id), n_atoms.
 
     Atoms are linked when any of their rows lie at most ``r`` apart.  Repeated rows change
     nothing; atoms without finite coordinates are clusters of their own.
     """
-    r = F.lit(_check_distance(r))
+    r = _check_distance(r)
+    atom = [*FRAME_KEY, "atom_id"]
+    named = F.col("run_id").isNotNull() & F.col("frame_no").isNotNull() & F.col("atom_id").isNotNull()
+    small, large = part_by_size(atoms.where(named).select(*atom, *[F.coalesce(a, F.lit(math.nan)).alias(a) for a in "xyz"]), FRAME_KEY, atoms_in_task)
+    together = small.repartition(*FRAME_KEY).distinct()
+    clusters = map_portions(together, FRAME_KEY, ["atom_id"], lambda table: _clusters(r, table), "run_id long, frame_no int, cluster_id long, n_atoms long")
+    if large is not None:
+        clusters = clusters.unionByName(_spread_clusters(large, r))
+    # rows without a frame or an atom number are linked with nothing
+    alone = atoms.where(~named).select(*atom).distinct()
+    return clusters.unionByName(alone.select(*FRAME_KEY, F.col("atom_id").alias("cluster_id"), F.lit(1).cast("bigint").alias("n_atoms")))
+
+
+def _spread_clusters(atoms: DataFrame, r: float) -> DataFrame:
+    """Clusters of frames that are too large for one task."""
+    r = F.lit(r)
     # sorted into cubes twice: written once
     points = materialize(atoms.where(is_finite("x") & is_finite("y") & is_finite("z")).select(*FRAME_KEY, "atom_id", "x", "y", "z").distinct(), "points")
     links = near_pairs(points, points, r).where("atom_id < other_id").select(*FRAME_KEY, F.col("atom_id").alias("a"), F.col("other_id").alias("b"))
