@@ -87,12 +87,12 @@ def test_long_chains_of_many_graphs(spark, links_at_once):
     assert found == {(g, min(nodes)): nodes for g, nodes in expected.items()}
 
 
-@pytest.mark.parametrize("k", [1, 6])
-def test_nearest_atoms_equal_the_plain_version(spark, small_dir, k):
+@pytest.mark.parametrize("k, atoms_in_task", [(1, 1 << 16), (6, 1 << 16), (6, 20)])
+def test_nearest_atoms_equal_the_plain_version(spark, small_dir, k, atoms_in_task):
     line = [(98, 1, a, 1, float(a), 0.0, 0.0, 0.0, 1.0) for a in range(40)]
     atoms = read_atoms(spark, small_dir).union(golden_atoms(spark, [(99, *row[1:]) for row in ODD_FRAME] + line))
     found = defaultdict(dict)
-    for row in neighbours.nearest_atoms(atoms, k).collect():
+    for row in neighbours.nearest_atoms(atoms, k, atoms_in_task).collect():
         assert row.rank not in found[row.run_id, row.frame_no, row.atom_id]
         found[row.run_id, row.frame_no, row.atom_id][row.rank] = (row.neighbour_id, row.d)
     expected = {}

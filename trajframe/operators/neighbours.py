@@ -214,7 +214,68 @@ def _frame_pairs(seekers: DataFrame, points: DataFrame) -> DataFrame:
     return met.select(*FRAME_KEY, "atom_id", "other_id", distance(F.col("x"), F.col("y"), F.col("z"), F.col("_x"), F.col("_y"), F.col("_z")).alias("d"))
 
 
-def nearest_atoms(atoms: DataFrame, k: int) -> DataFrame:
+def _nearest(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` nearest of the pairs found for each row, and their rank from 0; rows are sorted by atom."""
+    a, b, d = (np.concatenate(part) for part in zip(*found))
+    order = np.lexsort((b, d, a))
+    a, b, d = a[order], b[order], d[order]
+    first = starts(a)
+    rank = np.arange(len(a)) - np.flatnonzero(first)[np.cumsum(first) - 1]
+    kept = rank < k
+    return a[kept], b[kept], d[kept], rank[kept]
+
+
+def _neighbours(k: int, table: pa.Table) -> Iterator[pa.Table]:
+    """Nearest neighbours in whole frames: atoms look twice as far until they have found enough."""
+    run, frame_no, atom, frame, places = _columns(table)
+    begin = np.flatnonzero(starts(frame))
+    size = np.diff(np.append(begin, len(frame)))
+    frame = np.repeat(np.arange(len(begin)), size)
+    # the middle nine tenths of each frame, as single stray atoms say little about the others
+    low, high = begin + size // 20, begin + size - 1 - size // 20
+    ordered = [column[np.lexsort((column, frame))] for column in places]
+    with np.errstate(over="ignore", invalid="ignore"):
+        short, middle, long = np.sort([(column[high] - column[low]) / 0.9 for column in ordered], axis=0)
+        share = (3.0 * k + 3) / size
+        reach = np.max([share * long / 2, np.sqrt(share * long * middle / math.pi), np.cbrt(share * long * middle * short * 3 / (4 * math.pi))], axis=0)
+    reach = np.where(np.isfinite(reach) & (reach > 0), reach, 1.0)[frame]
+    enough = np.minimum(k, size - 1)[frame]
+    seekers = np.flatnonzero(enough)
+
+    def answer(found: list[tuple[np.ndarray, ...]], whole: bool) -> Iterator[pa.Table]:
+        nonlocal seekers
+        if not found:
+            return
+        a, b, d, rank = _nearest(found, k)
+        full = whole | (np.bincount(a, minlength=len(frame)) >= enough)
+        seekers = seekers[~full[seekers]]
+        a, b, d, rank = (column[full[a]] for column in (a, b, d, rank))
+        yield pa.table({"run_id": run[a], "frame_no": frame_no[a], "atom_id": atom[a], "rank": (rank + 1).astype(np.int32), "neighbour_id": atom[b], "d": d})
+
+    for shell in range(SHELLS):
+        found, held = [], 0
+        for pairs in pairs_in_frames(frame, places, reach * 2.0**shell, seekers) if len(seekers) else ():
+            found.append(pairs)
+            held += len(pairs[0])
+            if held > 8 * PAIRS_AT_ONCE:
+                found = [_nearest(found, k)[:3]]
+                held = len(found[0][0])
+        yield from answer(found, False)
+    while len(seekers):
+        # the few that are left look at their whole frame
+        some = seekers[: max(1, int(np.searchsorted(np.cumsum(size[frame[seekers]]), PAIRS_AT_ONCE)))]
+        rest = seekers[len(some) :]
+        n = size[frame[some]]
+        a = np.repeat(some, n)
+        b = np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n) + begin[frame[a]]
+        a, b = a[a != b], b[a != b]
+        with np.errstate(over="ignore"):
+            x, y, z = places[:, a] - places[:, b]
+            yield from answer([(a, b, np.sqrt(x * x + y * y + z * z))], True)
+        seekers = rest
+
+
+def nearest_atoms(atoms: DataFrame, k: int, atoms_in_task: int = ATOMS_IN_TASK) -> DataFrame:
     """The ``k`` nearest other atoms of every atom in each frame: run_id, frame_no, atom_id, rank, neighbour_id, d.
 
     Ranks go by distance, then by atom_id.  Only atoms with one finite position in the frame
@@ -223,6 +284,20 @@ def nearest_atoms(atoms: DataFrame, k: int) -> DataFrame:
     """
     if int(k) < 1:
         raise ValueError(f"k must be at least 1, got {k!r}")
+    k = int(k)
+    small, large = part_by_size(_placed(atoms), FRAME_KEY, atoms_in_task)
+    near = map_portions(atom_positions(small.repartition(*FRAME_KEY)), FRAME_KEY, ["atom_id"], lambda table: _neighbours(k, table),
+                        "run_id long, frame_no int, atom_id long, rank int, neighbour_id long, d double")
+    return near if large is None else near.unionByName(_spread_nearest(large, k))
+
+
+def _placed(atoms: DataFrame) -> DataFrame:
+    """Rows that name a frame and an atom, with the columns that tell its place."""
+    return atoms.select(*FRAME_KEY, "atom_id", "x", "y", "z").dropna(subset=[*FRAME_KEY, "atom_id"])
+
+
+def _spread_nearest(atoms: DataFrame, k: int) -> DataFrame:
+    """Nearest neighbours in frames that are too large for one task."""
     positions = atom_positions(atoms)
     points = materialize(join_frame_values(positions, _first_reach(positions, k), FRAME_KEY, ["atom_id"]), "positions")
     atom = [*FRAME_KEY, "atom_id"]
