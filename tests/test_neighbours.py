@@ -108,13 +108,13 @@ def test_nearest_atoms_equal_the_plain_version(spark, small_dir, k, atoms_in_tas
     assert found == expected
 
 
-@pytest.mark.parametrize("gap", [0, 2])
-def test_contacts_equal_the_plain_version(spark, small_dir, gap):
+@pytest.mark.parametrize("gap, atoms_in_task", [(0, 1 << 16), (2, 1 << 16), (2, 20)])
+def test_contacts_equal_the_plain_version(spark, small_dir, gap, atoms_in_task):
     # made-up run: two atoms touch in some frames, frame 50 is lost, and the time step is unknown
     apart = {10: 1.0, 20: 1.0, 30: 5.0, 40: 1.0, 60: 1.0, 70: 5.0, 80: 5.0, 90: 5.0, 100: 2.0}
     rows = [(98, f, a, 1, x, 0.0, 0.0, 0.0, 1.0) for f, d in apart.items() for a, x in ((1, 0.0), (2, d))]
     atoms, runs, r = read_atoms(spark, small_dir).union(golden_atoms(spark, rows)), read_table(spark, small_dir, "sim_runs"), 2.0
-    found = sorted(tuple(row) for row in neighbours.contact_lifetimes(atoms, runs, r, gap).collect())
+    found = sorted(tuple(row) for row in neighbours.contact_lifetimes(atoms, runs, r, gap, atoms_in_task).collect())
     touching, frames = defaultdict(list), defaultdict(set)
     for (run, frame), places in sorted(positions_by_frame(atoms.collect()).items()):
         frames[run].add(frame)

@@ -314,19 +314,36 @@ def _spread_nearest(atoms: DataFrame, k: int) -> DataFrame:
 
 # ---------------------------------------------------------------- contacts
 
-def contact_lifetimes(atoms: DataFrame, runs: DataFrame, r: float, gap: int = 0) -> DataFrame:
+def _touching(r: float, table: pa.Table) -> Iterator[pa.Table]:
+    run, frame_no, atom, frame, places = _columns(table)
+    for a, b, _ in pairs_in_frames(frame, places, np.full(len(frame), r)):
+        a, b = np.minimum(a, b), np.maximum(a, b)
+        yield pa.table({"run_id": run[a], "frame_no": frame_no[a], "atom_id": atom[a], "other_id": atom[b]})
+
+
+def touching_atoms(atoms: DataFrame, r: float, atoms_in_task: int = ATOMS_IN_TASK) -> DataFrame:
+    """Atoms at most ``r`` apart in each frame: run_id, frame_no, atom_id, other_id (the larger one)."""
+    small, large = part_by_size(_placed(atoms), FRAME_KEY, atoms_in_task)
+    touching = map_portions(atom_positions(small.repartition(*FRAME_KEY)), FRAME_KEY, ["atom_id"], lambda table: _touching(r, table),
+                            "run_id long, frame_no int, atom_id long, other_id long")
+    if large is None:
+        return touching
+    # sorted into cubes twice: written once
+    positions = materialize(atom_positions(large), "positions")
+    return touching.unionByName(near_pairs(positions, positions, F.lit(r)).where("atom_id < other_id").drop("d"))
+
+
+def contact_lifetimes(atoms: DataFrame, runs: DataFrame, r: float, gap: int = 0, atoms_in_task: int = ATOMS_IN_TASK) -> DataFrame:
     """When any two atoms of a run touch and for how long: run_id, atom_a, atom_b, first_frame, last_frame, n_frames, lifetime_ps.
 
     Two atoms touch in a frame when they lie at most ``r`` apart.  A contact may miss ``gap``
     frames in a row, counted in steps of the run's smallest distance between frame numbers.
     The lifetime is null when the run's time step is unknown.
     """
-    r, gap = F.lit(_check_distance(r)), int(gap)
+    r, gap = _check_distance(r), int(gap)
     if gap < 0:
         raise ValueError(f"the gap must not be negative, got {gap!r}")
-    # sorted into cubes twice: written once
-    positions = materialize(atom_positions(atoms), "positions")
-    touching = near_pairs(positions, positions, r).where("atom_id < other_id")
+    touching = touching_atoms(atoms, r, atoms_in_task)
     frames = previous_value(atoms.select(*FRAME_KEY).distinct(), ["run_id"], "frame_no")
     steps = frames.groupBy("run_id").agg(F.min(F.col("frame_no").cast("bigint") - F.col("prev_frame_no")).alias("_step"))
     dated = touching.join(steps, "run_id").select("run_id", F.col("atom_id").alias("atom_a"), F.col("other_id").alias("atom_b"), "frame_no", "_step")
