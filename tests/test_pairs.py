@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import ODD_ROWS, assert_same_rows, golden_atoms
 from trajframe import jobs
 from trajframe.operators import pairs
+from trajframe.sources.tables import read_atoms
 
 
 def hist_by_frame(df, value="pair_count"):
@@ -19,14 +20,16 @@ def hist_by_frame(df, value="pair_count"):
     return out
 
 
+@pytest.mark.parametrize("rows", [0, pairs.ROWS_IN_TASK])
 @pytest.mark.parametrize("block", [1, 2, 1024])
-def test_golden_max_distance(spark, block):
-    got = {r["frame_no"]: r["d_max"] for r in pairs.max_pair_distance(golden_atoms(spark), block_size=block).collect()}
+def test_golden_max_distance(spark, block, rows):
+    got = {r["frame_no"]: r["d_max"] for r in pairs.max_pair_distance(golden_atoms(spark), block_size=block, rows_in_task=rows).collect()}
     assert got[1] == 13.0 and got[2] == 3.0 and got[3] == 0.0 and math.isclose(got[5], math.sqrt(14))
 
 
+@pytest.mark.parametrize("rows", [0, pairs.ROWS_IN_TASK])
 @pytest.mark.parametrize("block", [1, 3, 1024])
-def test_golden_project_sdh(spark, block):
+def test_golden_project_sdh(spark, block, rows):
     atoms = golden_atoms(spark)
     want = {
         2: {1: [8, 2], 2: [10, 10], 3: [2], 5: [2, 0]},
@@ -34,7 +37,7 @@ def test_golden_project_sdh(spark, block):
         4: {1: [8, 2, 6, 2], 2: [10, 10, 6, 2], 3: [4], 5: [2, 0, 0, 2]},
     }
     for n_bins, expected in want.items():
-        assert hist_by_frame(pairs.sdh(atoms, n_bins, block_size=block)) == expected, n_bins
+        assert hist_by_frame(pairs.sdh(atoms, n_bins, block_size=block, rows_in_task=rows)) == expected, n_bins
     with pytest.raises(ValueError):
         pairs.sdh(atoms, 0)
 
@@ -45,15 +48,17 @@ def test_golden_sdh_text(spark):
     assert got[3] == "(0.0:3)"
 
 
+@pytest.mark.parametrize("rows", [0, pairs.ROWS_IN_TASK])
 @pytest.mark.parametrize("block", [1, 1024])
-def test_golden_equal_width(spark, block):
-    got = hist_by_frame(pairs.sdh_equal_width(golden_atoms(spark), 3, block_size=block))
+def test_golden_equal_width(spark, block, rows):
+    got = hist_by_frame(pairs.sdh_equal_width(golden_atoms(spark), 3, block_size=block, rows_in_task=rows))
     assert got == {1: [8, 2, 6], 2: [4, 6, 6], 3: [1], 5: [2, 0, 2]}
 
 
+@pytest.mark.parametrize("rows", [0, pairs.ROWS_IN_TASK])
 @pytest.mark.parametrize("block", [1, 2, 1024])
-def test_golden_fixed_width(spark, block):
-    df = pairs.sdh_fixed_width(golden_atoms(spark), 2.0, block_size=block)
+def test_golden_fixed_width(spark, block, rows):
+    df = pairs.sdh_fixed_width(golden_atoms(spark), 2.0, block_size=block, rows_in_task=rows)
     got = {(r["frame_no"], r["bin"]): r["pair_count"] for r in df.collect()}
     assert got == {(1, 1): 1, (1, 2): 2, (1, 6): 3, (2, 0): 3, (2, 1): 3, (5, 1): 1}
 
@@ -130,7 +135,7 @@ def test_quantiles_bound_against_brute_force(spark, small_dir):
 def test_tiling_invariance_medium(spark, medium_dir, block):
     atoms = spark.read.parquet(f"{medium_dir}/frame_atoms.parquet")
     base = sorted(tuple(r) for r in pairs.sdh_fixed_width(atoms, 1.0).collect())
-    tiled = sorted(tuple(r) for r in pairs.sdh_fixed_width(atoms, 1.0, block_size=block).collect())
+    tiled = sorted(tuple(r) for r in pairs.sdh_fixed_width(atoms, 1.0, block_size=block, rows_in_task=0).collect())
     assert base == tiled
 
 
@@ -170,7 +175,8 @@ def _on_sphere(rng):
     return tuple(c / n for c in v)
 
 
-def test_far_pair_pruning_is_exact(spark):
+@pytest.mark.parametrize("rows", [0, pairs.ROWS_IN_TASK])
+def test_far_pair_pruning_is_exact(spark, rows):
     import random
 
     rng = random.Random(7)
@@ -183,9 +189,9 @@ def test_far_pair_pruning_is_exact(spark):
         6: [(0.1, 0.2, 0.3)],
         7: [(rng.uniform(-5, 5), rng.uniform(-5, 5), rng.uniform(-5, 5)) for _ in range(400)],
     }
-    rows = [(9, f, i, 1, *p, 0.0, 1.0) for f, pts in frames.items() for i, p in enumerate(pts)]
-    atoms = golden_atoms(spark, rows)
-    got = {r["frame_no"]: r["d_max"] for r in pairs.max_pair_distance(atoms, block_size=16).collect()}
+    points = [(9, f, i, 1, *p, 0.0, 1.0) for f, pts in frames.items() for i, p in enumerate(pts)]
+    atoms = golden_atoms(spark, points)
+    got = {r["frame_no"]: r["d_max"] for r in pairs.max_pair_distance(atoms, block_size=16, rows_in_task=rows).collect()}
     for f, pts in frames.items():
         assert got[f] == _brute_d_max(pts), f
 
@@ -236,7 +242,7 @@ def test_small_rings_meet_in_full(spark, block):
 def test_pair_join_hashes_only_measured_partitions(spark, small_dir):
     """A large partition is sorted, which can spill; a hash table can't."""
     def joins():
-        counted = jobs.sdh_fixed_width_job(spark, small_dir)
+        counted = pairs.sdh_fixed_width(read_atoms(spark, small_dir), jobs.BIN_WIDTH, rows_in_task=0)
         counted.collect()
         plan = counted._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         return "ShuffledHashJoin" in plan, "SortMergeJoin" in plan

@@ -19,6 +19,10 @@ engine here avoids that in two steps.
    over ``nb * (nb + 1) / 2`` independent join keys.  On the diagonal only pairs
    with ``a <= b`` (by point order) are kept.
 
+That is how frames of more than ``ROWS_IN_TASK`` rows are counted.  Smaller ones, which is most,
+are shuffled once, whole frames together, and counted inside a task
+(:mod:`trajframe.operators.distances`), where a pair costs far less than as a row of a join.
+
 Pairs are never cached, written or shuffled: they stream from the tile join into
 partial aggregates (a histogram row per frame and bin).  Non-finite points are
 dropped before tiling, which is exact because every pair involving a NaN or
@@ -29,17 +33,25 @@ filtered after the join.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajframe.functions import distance, finite_or_null, is_finite, java_double_text
+from trajframe.operators.distances import count_pairs, largest_distance
 from trajframe.operators.frames import join_frame_values
+from trajframe.operators.portions import map_portions, part_by_size, starts
 from trajframe.operators.selection import select_frames
 from trajframe.sources.tables import FRAME_KEY
 
 BLOCK_SIZE = 1024
+ROWS_IN_TASK = 1 << 17
+"""Frames of more rows than this are spread over many tasks."""
+TASKS_PER_CORE = 4
+"""Frames differ much in their pairs; several tasks for each core even that out."""
 
 HIST_SCHEMA = "array<struct<bin:int,bin_lo:double,bin_hi:double,pair_count:bigint>>"
 
@@ -146,6 +158,41 @@ def cross_pairs(left_points: DataFrame, right_points: DataFrame, keys: Sequence[
     return joined.select(*keys, d.alias("d"), (F.col("_wa") * F.col("_wb")).alias("w")).where(is_finite("d"))
 
 
+# ---------------------------------------------------------------- whole frames in one task
+
+Counts = Iterator[tuple[np.ndarray, np.ndarray]]
+
+
+def _parted(atoms: DataFrame, keys: Sequence[str], rows_in_task: int) -> tuple[DataFrame, DataFrame | None]:
+    """Rows with finite coordinates: those of frames that fit one task, and those of larger frames if there are any."""
+    return part_by_size(atoms.where(_finite_xyz()).dropna(subset=list(keys)), keys, rows_in_task)
+
+
+def _map_frames(atoms: DataFrame, keys: Sequence[str], work: Callable[[np.ndarray, dict[str, np.ndarray]], Iterator[dict[str, np.ndarray]]],
+                made: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Keys and the columns ``made`` from each whole frame; ``work`` gets its x, y and z and its ``extra`` columns."""
+    keys, spark = list(keys), atoms.sparkSession
+    rows = atoms.select(*keys, *extra, "x", "y", "z")
+    kinds = ", ".join(f"`{key}` {rows.schema[key].dataType.simpleString()}" for key in keys)
+
+    def run(table: pa.Table) -> Iterator[pa.Table]:
+        begin = np.flatnonzero(starts(*[table[key].to_numpy() for key in keys]))
+        places = np.array([table[a].to_numpy() for a in "xyz"])
+        others = {name: table[name].to_numpy() for name in extra}
+        frames, found = [], []
+        for frame, (low, high) in enumerate(zip(begin, [*begin[1:], len(table)])):
+            for part in work(places[:, low:high], {name: column[low:high] for name, column in others.items()}):
+                frames.append(np.full(len(next(iter(part.values()))), begin[frame]))
+                found.append(part)
+        if found:
+            columns = {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+            named = table.select(keys).take(pa.array(np.concatenate(frames)))
+            yield pa.table({**{key: named[key] for key in keys}, **columns})
+
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return map_portions(rows.repartition(tasks, *keys), keys, [], run, f"{kinds}, {made}")
+
+
 # ---------------------------------------------------------------- largest distance
 
 # Directions whose extreme points bound the largest distance from below: the axes,
@@ -197,15 +244,16 @@ def frame_d_max(points: DataFrame, keys: Sequence[str], block_size: int = BLOCK_
     return self_pairs(candidates, keys, block_size=block_size).groupBy(*keys).agg(F.max("d").alias("d_max"))
 
 
-def _d_max(atoms: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
-    return frame_d_max(weighted_points(atoms, keys), keys, block_size)
-
-
-def max_pair_distance(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE) -> DataFrame:
+def max_pair_distance(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE,
+                      rows_in_task: int = ROWS_IN_TASK) -> DataFrame:
     """Largest finite pair distance of each frame (0 for a lone atom) and its row count."""
+    keys = list(keys)
     counts = atoms.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_atoms"))
-    dmax = _d_max(atoms, keys, block_size)
-    return counts.join(dmax, list(keys), "left").select(*keys, "n_atoms", F.coalesce(F.col("d_max"), F.lit(0.0)).alias("d_max"))
+    whole, large = _parted(atoms, keys, rows_in_task)
+    dmax = _map_frames(whole, keys, lambda places, _: iter([{"d_max": np.array([largest_distance(places)])}]), "d_max double")
+    if large is not None:
+        dmax = dmax.unionByName(frame_d_max(weighted_points(large, keys), keys, block_size))
+    return counts.join(dmax, keys, "left").select(*keys, "n_atoms", F.coalesce(F.col("d_max"), F.lit(0.0)).alias("d_max"))
 
 
 # ---------------------------------------------------------------- the project's histogram
@@ -224,7 +272,22 @@ def _check_bins(n_bins: int) -> int:
     return int(n_bins)
 
 
-def sdh(atoms: DataFrame, n_bins: int | str, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE) -> DataFrame:
+def _third_bins(places: np.ndarray, _: dict[str, np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
+    """Largest distance of a frame and ordered pairs in its closed bins 0 to 3, each a third of that wide."""
+    d_max = largest_distance(places)
+    edges = np.cumsum([0.0, *[d_max / 3] * 4])
+
+    def bins(d: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.full(np.count_nonzero((edges[j] <= d) & (d <= edges[j + 1])), j) for j in range(4)])
+
+    counts = np.bincount(bins(np.zeros(1)), minlength=4) * places.shape[1]
+    for k, n in count_pairs(places, d_max / 3, bins):
+        counts[k] += 2 * n
+    yield {"d_max": np.array([d_max]), **{f"_c{j}": counts[j:j + 1] for j in range(4)}}
+
+
+def sdh(atoms: DataFrame, n_bins: int | str, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE,
+        rows_in_task: int = ROWS_IN_TASK) -> DataFrame:
     """The project's spatial distance histogram of all ordered pairs, self-pairs included.
 
     Bin width is d_max / 3 whatever ``n_bins`` is; edges come from repeated addition;
@@ -238,8 +301,8 @@ def sdh(atoms: DataFrame, n_bins: int | str, keys: Sequence[str] = FRAME_KEY, bl
     counts share one computation.
 
     Two pair passes: one for d_max, one for the counts.  When d_max > 0 only bins
-    0-3 can be non-empty, so each pair is tested against those four bins inside
-    one partial aggregate, and the remaining bins are filled with zeros.
+    0-3 can be non-empty, so pairs are counted in those four bins, and the remaining
+    bins are filled with zeros.
     """
     keys = list(keys)
     if isinstance(n_bins, str):
@@ -250,26 +313,16 @@ def sdh(atoms: DataFrame, n_bins: int | str, keys: Sequence[str] = FRAME_KEY, bl
         src = atoms.withColumn(bins_col, F.lit(_check_bins(n_bins)))
     # the bin count is constant within a group, so it can ride along as a grouping key
     groups = keys + [bins_col]
-    points = weighted_points(src, groups)
-    dmax = frame_d_max(points, groups, block_size)
-    w = F.col("d_max") / F.lit(3.0)
-    e = _edges(w, 4)
-    framed = dmax.select(*groups, "d_max", *[e[j].alias(f"_e{j}") for j in range(5)])
-    pts = join_frame_values(points, framed, groups, ["x", "y", "z"])
-    pairs = self_pairs(pts, groups, carry=[f"_e{j}" for j in range(5)], block_size=block_size)
-    d = F.col("d")
-    counts = pairs.groupBy(*groups).agg(
-        *[F.sum(F.when((F.col(f"_e{j}") <= d) & (d <= F.col(f"_e{j + 1}")), F.col("w_ordered")).otherwise(F.lit(0)))
-          .alias(f"_c{j}") for j in range(4)]
-    )
-    bins = dmax.select(*groups, (F.col("d_max") / F.lit(3.0)).alias("_w"),
-                       F.explode(F.sequence(F.lit(0), F.col(bins_col) - 1)).alias("bin"))
+    whole, large = _parted(src, groups, rows_in_task)
+    counts = _map_frames(whole, groups, _third_bins, "d_max double, " + ", ".join(f"_c{j} long" for j in range(4)))
+    if large is not None:
+        counts = counts.unionByName(_spread_third_bins(large, groups, block_size))
+    bins = counts.withColumn("_w", F.col("d_max") / F.lit(3.0)).withColumn("bin", F.explode(F.sequence(F.lit(0), F.col(bins_col) - 1)))
     # edges by running sums: a running sum adds w to the previous edge, row by row
     upto_here = Window.partitionBy(*groups).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy(*groups).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = bins.withColumn("bin_hi", F.sum("_w").over(upto_here)).withColumn(
         "bin_lo", F.coalesce(F.sum("_w").over(before), F.lit(0.0)))
-    joined = bins.join(counts, groups)
     count = (
         F.when(F.col("bin") == 0, F.col("_c0"))
         .when(F.col("bin") == 1, F.col("_c1"))
@@ -278,12 +331,28 @@ def sdh(atoms: DataFrame, n_bins: int | str, keys: Sequence[str] = FRAME_KEY, bl
         .when(F.col("_w") == 0, F.col("_c0"))
         .otherwise(F.lit(0))
     )
-    merged = joined.groupBy(*keys, "bin_lo").agg(
+    merged = bins.groupBy(*keys, "bin_lo").agg(
         F.min("bin").alias("bin"), F.max("bin_hi").alias("bin_hi"), F.sum(count).cast("bigint").alias("pair_count")
     )
     return merged.select(*keys, F.col("bin").cast("int").alias("bin"), "bin_lo", "bin_hi", "pair_count")
 
 
+def _spread_third_bins(atoms: DataFrame, groups: Sequence[str], block_size: int) -> DataFrame:
+    """What :func:`_third_bins` gives, for frames that are too large for one task."""
+    points = weighted_points(atoms, groups)
+    dmax = frame_d_max(points, groups, block_size)
+    e = _edges(F.col("d_max") / F.lit(3.0), 4)
+    framed = dmax.select(*groups, "d_max", *[e[j].alias(f"_e{j}") for j in range(5)])
+    pts = join_frame_values(points, framed, groups, ["x", "y", "z"])
+    pairs = self_pairs(pts, groups, carry=["d_max", *[f"_e{j}" for j in range(5)]], block_size=block_size)
+    d = F.col("d")
+    return pairs.groupBy(*groups).agg(
+        F.max("d_max").alias("d_max"),
+        *[F.sum(F.when((F.col(f"_e{j}") <= d) & (d <= F.col(f"_e{j + 1}")), F.col("w_ordered")).otherwise(F.lit(0)))
+          .alias(f"_c{j}") for j in range(4)]
+    )
+
+
 def sdh_text(atoms: DataFrame, n_bins: int, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each frame's project histogram as one string ``(lo:count)(lo:count)...`` in increasing lower edge.
 
@@ -301,28 +370,54 @@ def hist_to_text(hist: DataFrame, keys: Sequence[str] = FRAME_KEY) -> DataFrame:
     return folded.select(*keys, F.array_join(F.transform("_parts", lambda s: s["_item"]), "").alias("hist"))
 
 
-def sdh_equal_width(atoms: DataFrame, n: int, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE) -> DataFrame:
+def _equal_bins(n: int) -> Callable[[np.ndarray, dict[str, np.ndarray]], Iterator[dict[str, np.ndarray]]]:
+    """Counts the ordered pairs of a frame in ``n`` bins up to its largest distance; in one bin if that is 0."""
+
+    def work(places: np.ndarray, _: dict[str, np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
+        d_max = largest_distance(places)
+
+        def bins(d: np.ndarray) -> np.ndarray:
+            return np.minimum(n - 1, np.floor((d / d_max) * n)).astype(np.int64) if d_max > 0 else np.zeros(len(d), dtype=np.int64)
+
+        counts = np.zeros(n, dtype=np.int64)
+        counts[0] = places.shape[1]
+        for k, pairs in count_pairs(places, d_max / n, bins):
+            # a product that rounds to the largest distance belongs to the last bin
+            np.add.at(counts, np.minimum(k, n - 1), 2 * pairs)
+        held = np.flatnonzero(counts)
+        yield {"d_max": np.full(len(held), d_max), "bin": held, "_c": counts[held]}
+
+    return work
+
+
+def sdh_equal_width(atoms: DataFrame, n: int, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE,
+                    rows_in_task: int = ROWS_IN_TASK) -> DataFrame:
     """Histogram of all ordered pairs in ``n`` equal bins over [0, d_max]; right-open except the last.
 
     d_max = 0 gives a single bin 0 with both edges 0.  Empty bins are kept with count 0.
     """
     n = _check_bins(n)
     keys = list(keys)
-    points = weighted_points(atoms, keys)
-    dmax = frame_d_max(points, keys, block_size)
-    pts = join_frame_values(points, dmax, keys, ["x", "y", "z"])
-    pairs = self_pairs(pts, keys, carry=["d_max"], block_size=block_size)
-    bin_of = F.when(
-        F.col("d_max") > 0, F.least(F.lit(n - 1), F.floor((F.col("d") / F.col("d_max")) * F.lit(n)).cast("int"))
-    ).otherwise(F.lit(0))
-    counts = pairs.groupBy(*keys, bin_of.alias("bin")).agg(F.sum("w_ordered").alias("_c"))
-    last_bin = F.when(F.col("d_max") > 0, F.lit(n - 1)).otherwise(F.lit(0))
-    bins = dmax.select(*keys, "d_max", F.explode(F.sequence(F.lit(0), last_bin)).alias("bin"))
-    out = bins.join(counts, [*keys, "bin"], "left")
+    whole, large = _parted(atoms, keys, rows_in_task)
+    counts = _map_frames(whole, keys, _equal_bins(n), "d_max double, bin long, _c long")
+    if large is not None:
+        points = weighted_points(large, keys)
+        pts = join_frame_values(points, frame_d_max(points, keys, block_size), keys, ["x", "y", "z"])
+        pairs = self_pairs(pts, keys, carry=["d_max"], block_size=block_size)
+        bin_of = F.when(
+            F.col("d_max") > 0, F.least(F.lit(n - 1), F.floor((F.col("d") / F.col("d_max")) * F.lit(n)).cast("int"))
+        ).otherwise(F.lit(0))
+        counts = counts.unionByName(pairs.groupBy(*keys, "d_max", bin_of.cast("bigint").alias("bin")).agg(F.sum("w_ordered").alias("_c")))
+    # every frame has a pair in bin 0, an atom with itself: its row brings the empty bins
+    last_bin = F.when((F.col("bin") == 0) & (F.col("d_max") > 0), F.lit(n - 1)).otherwise(F.lit(0)).cast("bigint")
+    own = F.struct("bin", F.col("_c").alias("n"))
+    empty = F.transform(F.sequence(F.lit(1).cast("bigint"), last_bin), lambda k: F.struct(k.alias("bin"), F.lit(0).cast("bigint").alias("n")))
+    filled = F.when(last_bin > 0, F.concat(F.array(own), empty)).otherwise(F.array(own))
+    out = counts.select(*keys, "d_max", F.explode(filled).alias("_b")).groupBy(*keys, "d_max", F.col("_b.bin").alias("bin")).agg(F.sum("_b.n").alias("_c"))
     lo = F.when(F.col("d_max") > 0, (F.col("bin") * F.col("d_max")) / F.lit(float(n))).otherwise(F.lit(0.0))
     hi = F.when(F.col("d_max") > 0, ((F.col("bin") + 1) * F.col("d_max")) / F.lit(float(n))).otherwise(F.lit(0.0))
     return out.select(*keys, F.col("bin").cast("int").alias("bin"), lo.alias("bin_lo"), hi.alias("bin_hi"),
-                      F.coalesce(F.col("_c"), F.lit(0)).cast("bigint").alias("pair_count"))
+                      F.col("_c").cast("bigint").alias("pair_count"))
 
 
 # ---------------------------------------------------------------- fixed-width histograms
@@ -333,43 +428,73 @@ def _check_width(width: float) -> float:
     return float(width)
 
 
-def _fixed_bins(pairs: DataFrame, group: Sequence[str], width: float, weight: str) -> DataFrame:
-    k = F.floor(F.col("d") / F.lit(width)).cast("bigint")
-    counted = pairs.where(F.col(weight) > 0).groupBy(*group, k.alias("bin")).agg(F.sum(weight).cast("bigint").alias("pair_count"))
-    return counted.select(*group, "bin", (F.col("bin") * F.lit(width)).alias("bin_lo"), "pair_count")
+def _fixed_bins(width: float) -> Callable[[np.ndarray], np.ndarray]:
+    def bins(d: np.ndarray) -> np.ndarray:
+        k = np.floor(d / width)
+        return np.where(k < 2.0**63, k, 0).astype(np.int64) + np.where(k < 2.0**63, 0, np.iinfo(np.int64).max)
+
+    return bins
+
+
+def _count_widths(whole: DataFrame, keys: Sequence[str], width: float, types: tuple[int, int] | None = None) -> DataFrame:
+    """Bins and pair counts of frames that fit one task: of all pairs, or of those between two types."""
+    bins = _fixed_bins(width)
+
+    def work(places: np.ndarray, extra: dict[str, np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
+        sides = [places, None] if types is None else [places[:, extra["atom_type"] == kind] for kind in types]
+        for k, n in count_pairs(sides[0], width, bins, sides[1]):
+            yield {"bin": k, "pair_count": n}
+
+    return _map_frames(whole, keys, work, "bin long, pair_count long", () if types is None else ("atom_type",))
 
 
-def sdh_fixed_width(atoms: DataFrame, width: float, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE) -> DataFrame:
+def _by_bin(counted: DataFrame, pairs: DataFrame | None, group: Sequence[str], width: float, weight: str) -> DataFrame:
+    """Sums by bin of frames counted in one task and of the pairs of larger ones."""
+    counted = counted.select(*group, "bin", "pair_count")
+    if pairs is not None:
+        k = F.floor(F.col("d") / F.lit(width)).cast("bigint")
+        counted = counted.unionByName(pairs.where(F.col(weight) > 0).groupBy(*group, k.alias("bin")).agg(F.sum(weight).cast("bigint").alias("pair_count")))
+    sums = counted.groupBy(*group, "bin").agg(F.sum("pair_count").alias("pair_count"))
+    return sums.select(*group, "bin", (F.col("bin") * F.lit(width)).alias("bin_lo"), "pair_count")
+
+
+def _all_widths(atoms: DataFrame, width: float, keys: Sequence[str], group: Sequence[str], block_size: int, rows_in_task: int) -> DataFrame:
+    whole, large = _parted(atoms, keys, rows_in_task)
+    pairs = None if large is None else self_pairs(weighted_points(large, keys), keys, block_size=block_size)
+    return _by_bin(_count_widths(whole, keys, width), pairs, group, width, "w_unordered")
+
+
+def sdh_fixed_width(atoms: DataFrame, width: float, keys: Sequence[str] = FRAME_KEY, block_size: int = BLOCK_SIZE,
+                    rows_in_task: int = ROWS_IN_TASK) -> DataFrame:
     """Histogram of the N(N-1)/2 pairs of different rows in bins [k w, (k+1) w); non-empty bins only."""
-    width = _check_width(width)
-    pairs = self_pairs(weighted_points(atoms, keys), keys, block_size=block_size)
-    return _fixed_bins(pairs, keys, width, "w_unordered")
+    return _all_widths(atoms, _check_width(width), keys, keys, block_size, rows_in_task)
 
 
 def type_pair_sdh(atoms: DataFrame, type_a: int, type_b: int, width: float, keys: Sequence[str] = FRAME_KEY,
-                  block_size: int = BLOCK_SIZE) -> DataFrame:
+                  block_size: int = BLOCK_SIZE, rows_in_task: int = ROWS_IN_TASK) -> DataFrame:
     """Fixed-width histogram of distances between atoms of types A and B in each frame.
 
     For A = B: unordered pairs of two different rows of type A.  Otherwise every
     pair of one row of type A and one of type B.  Swapping A and B gives the same rows.
     """
-    width = _check_width(width)
-    if int(type_a) == int(type_b):
-        return sdh_fixed_width(atoms.where(F.col("atom_type") == F.lit(int(type_a))), width, keys, block_size)
-    left = weighted_points(atoms.where(F.col("atom_type") == F.lit(int(type_a))), keys)
-    right = weighted_points(atoms.where(F.col("atom_type") == F.lit(int(type_b))), keys)
-    return _fixed_bins(cross_pairs(left, right, keys, block_size), keys, width, "w")
-
-
-def sdh_run_total(atoms: DataFrame, width: float, block_size: int = BLOCK_SIZE) -> DataFrame:
+    width, types = _check_width(width), (int(type_a), int(type_b))
+    used = atoms.where(F.col("atom_type").isin(*types))
+    if types[0] == types[1]:
+        return sdh_fixed_width(used, width, keys, block_size, rows_in_task)
+    whole, large = _parted(used, keys, rows_in_task)
+    pairs = None
+    if large is not None:
+        left, right = (weighted_points(large.where(F.col("atom_type") == F.lit(kind)), keys) for kind in types)
+        pairs = cross_pairs(left, right, keys, block_size)
+    return _by_bin(_count_widths(whole, keys, width, types), pairs, keys, width, "w")
+
+
+def sdh_run_total(atoms: DataFrame, width: float, block_size: int = BLOCK_SIZE, rows_in_task: int = ROWS_IN_TASK) -> DataFrame:
     """Fixed-width pair histogram summed over the frames of each run, with the run's frame count.
 
-    Pairs never span two frames; the per-run sum is taken in the same partial
-    aggregate as the binning, so no per-frame histogram is materialised.
+    Pairs never span two frames; the counts of a run's frames are summed before and after one shuffle.
     """
-    width = _check_width(width)
-    pairs = self_pairs(weighted_points(atoms, FRAME_KEY), FRAME_KEY, block_size=block_size)
-    hist = _fixed_bins(pairs, ["run_id"], width, "w_unordered")
+    hist = _all_widths(atoms, _check_width(width), FRAME_KEY, ["run_id"], block_size, rows_in_task)
     frames = atoms.groupBy("run_id").agg(F.countDistinct("frame_no").alias("n_frames"))
     return hist.join(frames, "run_id").select("run_id", "bin", "bin_lo", "pair_count", "n_frames")
 
