@@ -15,12 +15,13 @@ from trajframe.sources.tables import read_atoms, read_table
 WEIGHTS = {1: 1.0, 6: 6.0, 8: 8.0, 16: -2.0, 7: 0.0}
 
 
-def test_scattering_equals_the_sum_over_pairs(spark, small_dir):
+@pytest.mark.parametrize("atoms_in_task", [spectra.ATOMS_IN_TASK, 8])
+def test_scattering_equals_the_sum_over_pairs(spark, small_dir, atoms_in_task):
     # made-up run: an atom with two types, copies, one without a place, and a far one
     odd = [(99, 1, 1, 8, 1.0, 2.0, 3.0, 0.0, 1.0), (99, 1, 1, 8, 1.0, 2.0, 3.0, 0.0, 1.0), (99, 1, 2, 1, 0.0, 0.0, 0.0, 0.0, 1.0), (99, 1, 2, 8, 0.0, 0.0, 0.0, 0.0, 1.0),
            (99, 1, 3, 1, math.nan, 0.0, 0.0, 0.0, 1.0), (99, 1, 4, 1, -1e7, 0.5, 0.25, 0.0, 1.0), (99, 2, 5, 7, 0.0, 0.0, 0.0, 0.0, 1.0)]
     atoms, length, order = read_atoms(spark, small_dir).union(golden_atoms(spark, odd)), 7.0, 1
-    found = {(r.run_id, r.h, r.k, r.l): (r.n_frames, r.s) for r in spectra.structure_factor(atoms, length, order, WEIGHTS).collect()}
+    found = {(r.run_id, r.h, r.k, r.l): (r.n_frames, r.s) for r in spectra.structure_factor(atoms, length, order, WEIGHTS, atoms_in_task).collect()}
     held = defaultdict(lambda: defaultdict(set))
     for r in atoms.collect():
         held[r.run_id, r.frame_no][r.atom_id].add((r.atom_type, r.x, r.y, r.z))
@@ -41,6 +42,11 @@ def test_scattering_equals_the_sum_over_pairs(spark, small_dir):
         assert found[key] == (len(values), pytest.approx(np.mean(values), rel=1e-5, abs=1e-5))
 
 
+def test_scattering_makes_no_row_for_each_atom_and_wave(spark):
+    plan = spectra.structure_factor(golden_atoms(spark), 7.0, 3, WEIGHTS)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode(sequence" not in plan and plan.count("Generate") == 1
+
+
 @pytest.mark.parametrize("steps_per_block", [spectra.STEPS_PER_BLOCK, 4])
 def test_dipole_correlation_equals_all_pairs_of_frames(spark, small_dir, steps_per_block):
     # made-up runs: uneven steps with the common unit 2, copies, a frame without a dipole, and dipoles that never change

@@ -3,21 +3,50 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trajframe.functions import is_finite
 from trajframe.operators.motion import atom_positions
+from trajframe.operators.portions import map_portions, part_by_size, starts
 from trajframe.operators.quality import previous_value
 from trajframe.session import materialize
 from trajframe.sources.tables import ATOM_COLUMNS, FRAME_KEY
 
 
-def structure_factor(atoms: DataFrame, length: float, order: int, weights: Mapping[int, float]) -> DataFrame:
+ATOMS_IN_TASK = 1 << 16
+"""Frames of more rows are spread over many tasks."""
+WAVES_AT_ONCE = 1 << 21
+
+
+def _intensities(order: int, table: pa.Table) -> Iterator[pa.Table]:
+    """Sums of the intensities of whole frames by run and wave vector; x, y and z are angles of the longest wave."""
+    run, frame, b = (table[c].to_numpy() for c in ("run_id", "frame_no", "b"))
+    steps = np.arange(-order, order + 1)
+    vectors = np.stack(np.meshgrid(steps[order:], steps, steps, indexing="ij"), axis=-1).reshape(-1, 3)
+    half = np.array([tuple(v) > (0, 0, 0) for v in vectors.tolist()])
+    begin, at_once = np.flatnonzero(starts(run, frame)), max(1, WAVES_AT_ONCE // len(steps) ** 2)
+    found: dict[int, list] = {}
+    for low, high in zip(begin, [*begin[1:], len(run)]):
+        total = np.zeros((order + 1, len(steps) ** 2), dtype=complex)
+        for first in range(low, high, at_once):
+            part = slice(first, min(first + at_once, high))
+            x, y, z = (np.exp(1j * np.outer(steps, table[a].to_numpy()[part])) for a in "xyz")
+            total += (x[order:] * b[part]) @ (y[:, None] * z[None]).reshape(len(steps) ** 2, -1).T
+        held = found.setdefault(int(run[low]), [0, 0.0])
+        held[0] += 1
+        held[1] = held[1] + np.square(np.abs(total.ravel()[half])) / np.square(b[low:high]).sum()
+    for number, (n, total) in found.items():
+        h, k, l = vectors[half].astype(np.int32).T
+        yield pa.table({"run_id": np.full(len(h), number), "h": h, "k": k, "l": l, "n": np.full(len(h), n), "total": total})
+
+
+def structure_factor(atoms: DataFrame, length: float, order: int, weights: Mapping[int, float], atoms_in_task: int = ATOMS_IN_TASK) -> DataFrame:
     """Mean scattering intensity of each run by wave vector: run_id, h, k, l, n_frames, s.
 
     Wave vectors are 2 pi / ``length`` times (h, k, l), whole numbers from -``order`` to
@@ -26,24 +55,39 @@ def structure_factor(atoms: DataFrame, length: float, order: int, weights: Mappi
     one type in the frame, and ``weights`` gives the type a weight other than 0.
 
     The sums are linear in the atoms: no pairs are formed.  Opposite vectors scatter alike, so
-    only half of them are summed up.
+    only half of them are summed up.  Whole frames are summed up inside one task, and only sums by
+    run leave it; the atoms of larger frames become a row for each wave vector.
     """
     if not 0 < float(length) < math.inf or int(order) < 1:
         raise ValueError(f"the length must be positive and the order at least 1, got {length!r} and {order!r}")
     used = [(int(kind), float(weight)) for kind, weight in weights.items() if weight]
-    weighted = atom_positions(atoms, ("atom_type",)).join(F.broadcast(atoms.sparkSession.createDataFrame(used, "atom_type int, b double")), "atom_type")
-    # places within one wavelength of the longest wave: the phase keeps its precision far from the origin
-    turns = weighted.select(*FRAME_KEY, "b", *[(F.col(a) % float(length) * (2 * math.pi / float(length))).alias(a) for a in "xyz"])
+    kinds = F.broadcast(atoms.sparkSession.createDataFrame(used, "atom_type int, b double"))
+    short, large = part_by_size(atoms.dropna(subset=FRAME_KEY), FRAME_KEY, atoms_in_task)
+
+    def turns(positions: DataFrame) -> DataFrame:
+        # places within one wavelength of the longest wave: the phase keeps its precision far from the origin
+        return positions.join(kinds, "atom_type").select(
+            *FRAME_KEY, "b", *[(F.col(a) % float(length) * (2 * math.pi / float(length))).alias(a) for a in "xyz"])
+
+    sums = map_portions(turns(atom_positions(short.repartition(*FRAME_KEY), ("atom_type",))), FRAME_KEY, [],
+                        lambda table: _intensities(int(order), table), "run_id long, h int, k int, l int, n long, total double")
+    if large is not None:
+        sums = sums.unionByName(_spread_intensities(turns(atom_positions(large, ("atom_type",))), int(order)))
+    means = sums.groupBy("run_id", "h", "k", "l").agg(F.sum("n").alias("n_frames"), (F.sum("total") / F.sum("n")).alias("s"))
+    both = means.withColumn("_sign", F.explode(F.array(F.lit(1), F.lit(-1))))
+    return both.select("run_id", *[(F.col(c) * F.col("_sign")).alias(c) for c in "hkl"], "n_frames", "s")
+
+
+def _spread_intensities(turns: DataFrame, order: int) -> DataFrame:
+    """What :func:`_intensities` gives, for frames with too many atoms for one task."""
     waves = turns
     for name in "hkl":
-        waves = waves.withColumn(name, F.explode(F.sequence(F.lit(-int(order)), F.lit(int(order)))))
+        waves = waves.withColumn(name, F.explode(F.sequence(F.lit(-order), F.lit(order))))
     waves = waves.where("h > 0 OR (h = 0 AND (k > 0 OR (k = 0 AND l > 0)))")
     phase = F.col("h") * F.col("x") + F.col("k") * F.col("y") + F.col("l") * F.col("z")
     sums = waves.groupBy(*FRAME_KEY, "h", "k", "l").agg(F.sum(F.col("b") * F.cos(phase)).alias("re"), F.sum(F.col("b") * F.sin(phase)).alias("im"), F.sum(F.col("b") * F.col("b")).alias("b2"))
     intensity = (F.col("re") * F.col("re") + F.col("im") * F.col("im")) / F.col("b2")
-    means = sums.groupBy("run_id", "h", "k", "l").agg(F.count(F.lit(1)).alias("n_frames"), F.avg(intensity).alias("s"))
-    both = means.withColumn("_sign", F.explode(F.array(F.lit(1), F.lit(-1))))
-    return both.select("run_id", *[(F.col(c) * F.col("_sign")).alias(c) for c in "hkl"], "n_frames", "s")
+    return sums.groupBy("run_id", "h", "k", "l").agg(F.count(F.lit(1)).alias("n"), F.sum(intensity).alias("total"))
 
 
 # ---------------------------------------------------------------- dipole correlation
