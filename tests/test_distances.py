@@ -38,5 +38,6 @@ def test_bins_equal_those_of_every_distance(cloud, width):
 
 def test_whole_frames_are_counted_without_a_join_of_pairs(spark):
     atoms = golden_atoms(spark)
-    for counted in (pairs.sdh_fixed_width(atoms, 1.0), pairs.type_pair_sdh(atoms, 1, 3, 1.0), pairs.sdh(atoms, 5), pairs.sdh_equal_width(atoms, 6)):
+    for counted in (pairs.sdh_fixed_width(atoms, 1.0), pairs.type_pair_sdh(atoms, 1, 3, 1.0), pairs.sdh(atoms, 5), pairs.sdh_equal_width(atoms, 6),
+                    pairs.approx_sdh_fixed_width(atoms, 1.0), pairs.approx_pair_distance_quantiles(atoms)):
         assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString()

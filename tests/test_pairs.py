@@ -208,7 +208,8 @@ def test_sdh_text_matches_bins_medium(spark, medium_dir):
     assert got == want and len(want) > 0
 
 
-def test_sampled_pairs_estimate_a_large_frame(spark):
+@pytest.mark.parametrize("rows", [0, pairs.ROWS_IN_TASK])
+def test_sampled_pairs_estimate_a_large_frame(spark, rows):
     import numpy as np
 
     # made-up frame: two clouds, and one position that a third of all rows share
@@ -221,22 +222,23 @@ def test_sampled_pairs_estimate_a_large_frame(spark):
 
     exact = np.bincount(np.floor(d).astype(int), minlength=64)
     estimate = np.zeros(64)
-    for r in pairs.approx_sdh_fixed_width(atoms, 1.0, block_size=32).collect():
+    for r in pairs.approx_sdh_fixed_width(atoms, 1.0, block_size=32, rows_in_task=rows).collect():
         estimate[r.bin] = r.est_count
     assert np.abs(estimate - exact).max() <= 0.01 * len(d)
 
-    row = pairs.approx_pair_distance_quantiles(atoms, block_size=32).first()
+    row = pairs.approx_pair_distance_quantiles(atoms, block_size=32, rows_in_task=rows).first()
     assert row.n_pairs == len(d)
     for p, q in ((0.1, row.q10), (0.5, row.q50), (0.9, row.q90)):
         assert np.searchsorted(d, q, "right") >= (p - 0.01) * len(d) and np.searchsorted(d, q) <= (p + 0.01) * len(d)
 
 
+@pytest.mark.parametrize("rows", [0, pairs.ROWS_IN_TASK])
 @pytest.mark.parametrize("block", [1, 2, 3, 1024])
-def test_small_rings_meet_in_full(spark, block):
+def test_small_rings_meet_in_full(spark, block, rows):
     atoms = golden_atoms(spark, ODD_ROWS + [(4, 1, 1, 1, 0.0, 0.0, 0.0, 0.0, 1.0), (4, 1, 2, 1, 1.0, 0.0, 0.0, 0.0, 1.0), (4, 1, 3, 1, 1e308, 0.0, 0.0, 0.0, 1.0)])
     exact = sorted(map(tuple, pairs.sdh_fixed_width(atoms, 1.5).collect()))
-    assert sorted(map(tuple, pairs.approx_sdh_fixed_width(atoms, 1.5, block_size=block).collect())) == exact
-    assert {r.run_id: r.n_pairs for r in pairs.approx_pair_distance_quantiles(atoms, block_size=block).collect()}[4] == 1
+    assert sorted(map(tuple, pairs.approx_sdh_fixed_width(atoms, 1.5, block_size=block, rows_in_task=rows).collect())) == exact
+    assert {r.run_id: r.n_pairs for r in pairs.approx_pair_distance_quantiles(atoms, block_size=block, rows_in_task=rows).collect()}[4] == 1
 
 
 def test_pair_join_hashes_only_measured_partitions(spark, small_dir):

@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajframe.functions import distance, finite_or_null, is_finite, java_double_text
-from trajframe.operators.distances import count_pairs, largest_distance
+from trajframe.operators.distances import count_pairs, largest_distance, quantiles, sampled
 from trajframe.operators.frames import join_frame_values
 from trajframe.operators.portions import map_portions, part_by_size, starts
 from trajframe.operators.selection import select_frames
@@ -607,32 +607,61 @@ def sampled_pairs(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, block_size:
 
 
 def approx_pair_distance_quantiles(atoms: DataFrame, keys: Sequence[str] = FRAME_KEY, block_size: int = SAMPLE_BLOCK,
-                                   neighbours: int = NEIGHBOURS) -> DataFrame:
+                                   neighbours: int = NEIGHBOURS, rows_in_task: int = ROWS_IN_TASK) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of each frame's pair distances.
 
     The population is every unordered pair of two different rows with a finite distance;
-    ``n_pairs`` is its exact size.  The pairs of :func:`sampled_pairs` go into a mergeable
-    sketch, which holds few distances as they are and many within a tenth of a percent of
-    their rank; with the default parameters the whole error stays well below 1 % of the rank.
+    ``n_pairs`` is its exact size.  Frames are dealt into rings of blocks as in :func:`sampled_pairs`,
+    inside one task where they fit; with the default parameters the whole error stays well below
+    1 % of the rank.  Distances of larger frames go into a mergeable sketch.
     """
-    sketches = sampled_pairs(atoms, keys, block_size, neighbours).groupBy(*keys).agg(
+    keys, names = list(keys), [f"q{round(p * 100)}" for p in QUANTILES]
+
+    def work(places: np.ndarray, _: dict[str, np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
+        n_pairs, parts = sampled(places, block_size, neighbours)
+        counted, found = quantiles(places.shape[1], parts, QUANTILES)
+        if counted:
+            yield {"n_pairs": np.array([counted if n_pairs is None else n_pairs]), **{name: found[k:k + 1] for k, name in enumerate(names)}}
+
+    whole, large = _parted(atoms, keys, rows_in_task)
+    out = _map_frames(whole, keys, work, "n_pairs long, " + ", ".join(f"{name} double" for name in names))
+    if large is None:
+        return out
+    sketches = sampled_pairs(large, keys, block_size, neighbours).groupBy(*keys).agg(
         F.coalesce(F.max("n_pairs"), F.count(F.lit(1))).alias("n_pairs"), F.kll_sketch_agg_double("d", F.lit(SKETCH_SIZE)).alias("_sketch"))
-    return sketches.select(*keys, "n_pairs", *[F.kll_sketch_get_quantile_double("_sketch", F.lit(p)).alias(f"q{round(p * 100)}") for p in QUANTILES])
+    return out.unionByName(sketches.select(
+        *keys, "n_pairs", *[F.kll_sketch_get_quantile_double("_sketch", F.lit(p)).alias(name) for p, name in zip(QUANTILES, names)]))
 
 
 def approx_sdh_fixed_width(atoms: DataFrame, width: float, keys: Sequence[str] = FRAME_KEY, block_size: int = SAMPLE_BLOCK,
-                           neighbours: int = NEIGHBOURS) -> DataFrame:
+                           neighbours: int = NEIGHBOURS, rows_in_task: int = ROWS_IN_TASK) -> DataFrame:
     """Estimated fixed-width histogram of each frame's pair distances, for frames too large to count every pair.
 
-    Counts of :func:`sampled_pairs` are scaled to the number of all pairs.  With the default
-    parameters a bin's standard error is below 0.1 % of all pairs of the frame.
+    Frames are dealt into rings of blocks as in :func:`sampled_pairs`, inside one task where they
+    fit, and the counts are scaled to the number of all pairs.  With the default parameters a
+    bin's standard error is below 0.1 % of all pairs of the frame.
     """
     width, keys = _check_width(width), list(keys)
-    counted = sampled_pairs(atoms, keys, block_size, neighbours).groupBy(*keys, F.floor(F.col("d") / F.lit(width)).cast("bigint").alias("bin")).agg(
-        F.count(F.lit(1)).alias("_c"), F.max("n_pairs").alias("_all"))
-    scale = counted.groupBy(*keys).agg((F.coalesce(F.max("_all"), F.sum("_c")) / F.sum("_c")).alias("_scale"))
-    estimate = F.round(F.col("_c") * F.col("_scale")).cast("bigint")
-    return counted.join(scale, keys).select(*keys, "bin", (F.col("bin") * F.lit(width)).alias("bin_lo"), estimate.alias("est_count"))
+    bins = _fixed_bins(width)
+
+    def work(places: np.ndarray, _: dict[str, np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
+        n_pairs, parts = sampled(places, block_size, neighbours)
+        found = [counts for one, other in parts for counts in count_pairs(one, width, bins, other)]
+        held, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+        counts = np.zeros(len(held), dtype=np.int64)
+        np.add.at(counts, at, np.concatenate([n for _, n in found]))
+        if n_pairs is not None:
+            counts = np.rint(counts * (n_pairs / counts.sum())).astype(np.int64)
+        yield {"bin": held, "est_count": counts}
+
+    whole, large = _parted(atoms, keys, rows_in_task)
+    out = _map_frames(whole, keys, work, "bin long, est_count long")
+    if large is not None:
+        counted = sampled_pairs(large, keys, block_size, neighbours).groupBy(*keys, F.floor(F.col("d") / F.lit(width)).cast("bigint").alias("bin")).agg(
+            F.count(F.lit(1)).alias("_c"), F.max("n_pairs").alias("_all"))
+        scale = counted.groupBy(*keys).agg((F.coalesce(F.max("_all"), F.sum("_c")) / F.sum("_c")).alias("_scale"))
+        out = out.unionByName(counted.join(scale, keys).select(*keys, "bin", F.round(F.col("_c") * F.col("_scale")).cast("bigint").alias("est_count")))
+    return out.select(*keys, "bin", (F.col("bin") * F.lit(width)).alias("bin_lo"), "est_count")
 
 
 # DuckDB statements over ``frame_atoms`` that state what the pair queries return.
