@@ -83,9 +83,10 @@ def test_type_pairs_symmetry(spark):
     assert same == only
 
 
-def test_pair_distances_counts(spark):
+@pytest.mark.parametrize("rows", [0, pairs.ROWS_IN_TASK])
+def test_pair_distances_counts(spark, rows):
     atoms = golden_atoms(spark, ODD_ROWS)
-    out = pairs.pair_distances(atoms, block_size=2)
+    out = pairs.pair_distances(atoms, block_size=2, rows_in_task=rows)
     n = {(r["run_id"], r["frame_no"]): r["n"] for r in out.groupBy("run_id", "frame_no").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert n[(1, 1)] == 25 and n[(1, 3)] == 1 and n[(2, 1)] == 9
     # pairs with the NaN atom and the infinite atom's self-pair (inf - inf) are NaN
@@ -93,6 +94,13 @@ def test_pair_distances_counts(spark):
     assert out.where((F.col("run_id") == 2) & (F.col("d") == float("inf"))).count() == 2
 
 
+def test_pair_distances_of_whole_frames_equal_those_of_spread_ones(spark):
+    atoms = golden_atoms(spark, ODD_ROWS).withColumn("x", F.when(F.col("atom_id") != 2, F.col("x")))
+    whole, spread = (pairs.pair_distances(atoms, rows_in_task=rows) for rows in (pairs.ROWS_IN_TASK, 0))
+    assert "Join" not in whole._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, whole.collect())) == sorted(map(str, spread.collect()))
+
+
 def test_pair_distances_job_covers_the_whole_run(spark, scratch):
     rows = [(1, frame, atom, 1, float(atom), 0.0, 0.0, 0.0, 1.0) for frame in (-3, 0, 5000, 5001, 158000) for atom in (1, 2, 3)]
     golden_atoms(spark, [*rows, (2, 7, 1, 1, 0.0, 0.0, 0.0, 0.0, 1.0)]).write.parquet(f"{scratch}/long-run/frame_atoms.parquet")
